@@ -28,6 +28,10 @@ from flightmart.sources.scan import Sources, flights_in_window as window_rows, s
 from flightmart.warehouse import jobs
 from flightmart.warehouse.publish import publish_reports as publish_job
 from flightmart.warehouse.store import Warehouse
+from flightmart.streaming import landing as L
+from flightmart.streaming import refresh as RF
+from flightmart.streaming import windows as W
+from flightmart.streaming.common import drain, drain_batches, read_stream
 
 # Day zero of the booking-trend x axis.
 TREND_ORIGIN = dt.date(2015, 6, 1)
@@ -393,3 +397,49 @@ def ingest_sources(spark, source_dir):
     """Validate the eight sources and land accepted and rejected rows separately."""
     return ingest_job(spark, source_dir, new_scratch_dir(spark, "landing"))
 
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_closed_days(spark, source_dir):
+    """Flights per closed departure day from the flight table read as a stream in one pass."""
+    apply_job_conf(spark)
+    work = new_scratch_dir(spark, "stream-closed-days")
+    drain(W.stream_closed_days(read_stream(spark, source_dir, "flight")), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_airport_hourly_departures(spark, source_dir):
+    """Distinct departures per origin and closed hour from the flight stream."""
+    apply_job_conf(spark)
+    work = new_scratch_dir(spark, "stream-hourly")
+    drain(W.stream_airport_hourly_departures(read_stream(spark, source_dir, "flight")), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_weather_landing(spark, source_dir):
+    """Readings per day after landing the weather stream into the weather fact once per key."""
+    apply_job_conf(spark)
+    wh = Warehouse(spark, new_scratch_dir(spark, "stream-weather"))
+    drain_batches(read_stream(spark, source_dir, "weatherdata"), L.weather_landing_handler(wh), f"{wh.root}/_checkpoint")
+    return L.readings_per_day(wh.read("fact_weather"))
+
+
+def stream_booking_measures(spark, source_dir):
+    """Per-flight booking measures maintained from the booking stream against the full-load flights."""
+    apply_job_conf(spark)
+    flights = full_load(spark, source_dir).read("fact_flight")
+    work = new_scratch_dir(spark, "stream-bookings")
+    handler = L.booking_measures_handler(spark, f"{work}/measures", flights)
+    drain_batches(read_stream(spark, source_dir, "booking"), handler, f"{work}/checkpoint")
+    return L.stored_measures(spark, f"{work}/measures")
+
+
+def stream_refresh(spark, source_dir):
+    """Per loaded day after loading closed days from the flight stream into an empty warehouse."""
+    apply_job_conf(spark)
+    wh = Warehouse(spark, new_scratch_dir(spark, "stream-refresh"))
+    handler = RF.refresh_handler(wh, sources(spark, source_dir))
+    drain_batches(read_stream(spark, source_dir, "flight"), handler, f"{wh.root}/_checkpoint")
+    return RF.loaded_days(wh)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.labels import airport_label, route_label
 from flightmart.operators.keys import assign_keys
+from flightmart.operators.merge import upsert
 from flightmart.sources.scan import date_in_window
 
 DIM_KEYS = {
@@ -123,3 +124,16 @@ def with_keys(name: str, dim: DataFrame, stored: DataFrame | None = None) -> Dat
     natural, key = DIM_KEYS[name]
     keyed = assign_keys(stored, dim, natural, key)
     return keyed.select(key, *dim.columns)
+
+
+def upsert_dimension(name: str, stored: DataFrame | None, snapshot: DataFrame) -> DataFrame:
+    """Merge a fresh snapshot of dimension ``name`` into its stored rows.
+
+    New members get keys after the stored maximum in natural-key order;
+    matched members keep their key and take the snapshot's values, NULLs
+    included; members missing from the snapshot keep their stored values.
+    Adds ``change_type`` (inserted, updated, unchanged or kept).
+    """
+    natural, key = DIM_KEYS[name]
+    keyed = assign_keys(stored, snapshot, natural, key).select(key, *snapshot.columns)
+    return upsert(stored, keyed, natural, [c for c in snapshot.columns if c not in natural])

@@ -65,11 +65,8 @@ def _obs_value(obs: Observation) -> int:
 
 def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
     """Upsert a dimension by natural key; stored members keep their surrogate keys."""
-    natural, key = dims.DIM_KEYS[name]
     stored = wh.read(name) if wh.exists(name) else None
-    keyed = assign_keys(stored, batch, natural, key).select(key, *batch.columns)
-    merged = upsert(stored, keyed, natural, [c for c in batch.columns if c not in natural]).drop("change_type")
-    merged = merged.checkpoint(eager=True)
+    merged = dims.upsert_dimension(name, stored, batch).drop("change_type").checkpoint(eager=True)
     wh.replace(name, merged, materialise=False)
     return wh.read(name)
 
@@ -132,16 +129,7 @@ def load_range(wh: Warehouse, sources: Sources, start, end) -> LoadCounts:
         F.col("departure_date_key").between(lo, top) | F.col("arrival_date_key").between(lo, top)
     )
     new_traffic = facts.fact_daily_airport_traffic(legs, bookings_now, start, horizon).checkpoint(eager=True)
-    stored_traffic = wh.read("fact_daily_airport_traffic")
-    in_range = stored_traffic.where(F.col("date_key").between(lo, top))
-    metrics = load_metrics(in_range, new_traffic, ["date_key", "airport_id"], facts.TRAFFIC_MEASURES).first()
-    rows_traffic = int(metrics["inserted"] + metrics["changed"])
-    vanishing = in_range.select("date_key").distinct().join(new_traffic.select("date_key").distinct(), "date_key", "left_anti")
-    if vanishing.limit(1).count() == 0:
-        wh.replace_partitions("fact_daily_airport_traffic", new_traffic, materialise=False)
-    else:
-        kept = stored_traffic.where(~F.col("date_key").between(lo, top))
-        wh.replace("fact_daily_airport_traffic", kept.unionByName(new_traffic.select(*kept.columns)))
+    rows_traffic = replace_traffic_range(wh, new_traffic, start, horizon)
 
     # Weather readings of the window whose key is new.
     readings = facts.fact_weather(sources.weatherdata, start, end)
@@ -154,6 +142,28 @@ def load_range(wh: Warehouse, sources: Sources, start, end) -> LoadCounts:
     return LoadCounts(rows_flight, rows_booking, rows_traffic, rows_weather)
 
 
+def replace_traffic_range(wh: Warehouse, batch: DataFrame, start, end) -> int:
+    """Replace all stored traffic rows dated ``[start, end]`` with ``batch``; returns rows inserted or changed.
+
+    When every stored date of the range is still present in the batch only
+    those partitions are overwritten; when some date loses all its rows the
+    table is rewritten from the rows outside the range plus the batch, so the
+    emptied partitions disappear. Traffic is bounded by airports times days.
+    """
+    lo, hi = date_key_of(as_date(start)), date_key_of(as_date(end))
+    batch = batch.where(F.col("date_key").between(lo, hi)).checkpoint(eager=True)
+    stored = wh.read("fact_daily_airport_traffic")
+    in_range = stored.where(F.col("date_key").between(lo, hi))
+    metrics = load_metrics(in_range, batch, ["date_key", "airport_id"], facts.TRAFFIC_MEASURES).first()
+    vanishing = in_range.select("date_key").distinct().join(batch.select("date_key").distinct(), "date_key", "left_anti")
+    if vanishing.limit(1).count() == 0:
+        wh.replace_partitions("fact_daily_airport_traffic", batch, materialise=False)
+    else:
+        kept = stored.where(~F.col("date_key").between(lo, hi))
+        wh.replace("fact_daily_airport_traffic", kept.unionByName(batch.select(*kept.columns)))
+    return int(metrics["inserted"] + metrics["changed"])
+
+
 def business_day_status_frame(flight: DataFrame, weatherdata: DataFrame, as_of, delay_hours: int = 3) -> DataFrame:
     """Per departure date: flight rows, weather rows, and whether the day has closed at ``as_of``.
 
