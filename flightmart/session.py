@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 # Settings every flightmart job expects. Wall-clock timestamps are compared as
 # UTC, AQE re-plans joins at runtime (broadcast when a side turns out small,
 # split skewed partitions), and dynamic partition overwrite lets a load replace
-# only the date partitions it rebuilt.
+# only the date partitions it rebuilt. Partition folders are listed from the
+# driver up to a few hundred per table; beyond that a distributed listing
+# job pays for its own start-up.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 

@@ -11,6 +11,9 @@ row moves last, so a job that stops midway is simply run again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row
@@ -38,6 +41,16 @@ COUNT_COLUMNS = [
 ]
 
 
+log = logging.getLogger("flightmart.jobs")
+
+
+@contextmanager
+def _step(name: str):
+    started = time.perf_counter()
+    yield
+    log.info("%s took %.2fs", name, time.perf_counter() - started)
+
+
 class LoadRejected(ValueError):
     """A job refused to start: no control row, no source rows or a bad setting."""
 
@@ -64,8 +77,17 @@ def _obs_value(obs: Observation) -> int:
 
 
 def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
-    """Upsert a dimension by natural key; stored members keep their surrogate keys."""
+    """Upsert a dimension by natural key; stored members keep their surrogate keys.
+
+    An exact count of new and changed members comes first; when both are zero
+    the stored dimension is already current and nothing is written.
+    """
+    natural, _ = dims.DIM_KEYS[name]
     stored = wh.read(name) if wh.exists(name) else None
+    if stored is not None:
+        change = load_metrics(stored, batch, natural, [c for c in batch.columns if c not in natural]).first()
+        if change["inserted"] == 0 and change["changed"] == 0:
+            return stored
     merged = dims.upsert_dimension(name, stored, batch).drop("change_type").checkpoint(eager=True)
     wh.replace(name, merged, materialise=False)
     return wh.read(name)
@@ -73,72 +95,81 @@ def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
 
 def add_routes(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Insert routes not yet stored, keyed after the stored maximum; stored routes never change."""
+    keys = ["from_airport_id", "to_airport_id"]
     stored = wh.read("dim_route") if wh.exists("dim_route") else None
-    fresh = insert_missing(stored, batch, ["from_airport_id", "to_airport_id"])
-    keyed = assign_keys(stored, fresh, ["from_airport_id", "to_airport_id"], "route_key")
-    wh.append("dim_route", keyed.select("route_key", *batch.columns).checkpoint(eager=True))
+    fresh = insert_missing(stored, batch, keys).checkpoint(eager=True)
+    if stored is not None and fresh.isEmpty():
+        return stored
+    keyed = assign_keys(stored, fresh, keys, "route_key")
+    wh.append("dim_route", keyed.select("route_key", *batch.columns))
     return wh.read("dim_route")
 
 
-def load_range(wh: Warehouse, sources: Sources, start, end) -> LoadCounts:
+def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bool = True) -> LoadCounts:
     """Load or replay the departure window ``[start, end]``; returns rows inserted plus changed per fact.
 
     Order: arrival horizon, calendar, dimensions, flights, booking measures,
     traffic, weather. Replaying a window over unchanged sources writes
-    nothing new and returns zeros.
+    nothing new and returns zeros. ``merge_dimensions=False`` reuses the
+    stored airport, airline and airplane dimensions, for a caller that merged
+    them from the same source snapshot already; new routes are always added.
     """
     spark = wh.spark
     start, end = as_date(start), as_date(end)
-    horizon = facts.arrival_horizon(sources.flight, start, end)
+    with _step("horizon"):
+        horizon = facts.arrival_horizon(sources.flight, start, end)
     lo, hi, top = date_key_of(start), date_key_of(end), date_key_of(horizon)
 
-    # Calendar: add missing days of [start, horizon].
-    stored_days = wh.read("dim_date") if wh.exists("dim_date") else None
-    wh.append("dim_date", insert_missing(stored_days, dim_date(spark, start, horizon), ["date_key"]).checkpoint(eager=True))
-    calendar = wh.read("dim_date")
-
-    # Dimensions.
-    airport = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
-    airline = merge_dimension(wh, "dim_airline", dims.dim_airline(sources.airline, airport))
-    airplane = merge_dimension(
-        wh, "dim_airplane", dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
-    )
-    route = add_routes(wh, dims.dim_route(sources.flight, airport, end))
-
-    # Flights: insert the window's flights not yet stored in any partition.
-    window_flights = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end)
-    stored_flights = wh.read("fact_flight")
-    new_flights, obs = _observed_count(insert_missing(stored_flights, window_flights, ["flight_id"]))
-    wh.append("fact_flight", new_flights)
-    rows_flight = _obs_value(obs)
-
-    # Booking measures of all stored flights of the window, upserted per flight.
-    flights_now = wh.read("fact_flight")
-    in_window = flights_now.where(F.col("departure_date_key").between(lo, hi))
-    prefilter = in_window.count() <= BOOKING_PREFILTER_LIMIT
-    batch = facts.fact_booking_by_flight(sources.booking, in_window, prefilter=prefilter)
-    stored_bookings = wh.read("fact_booking_by_flight").where(F.col("departure_date_key").between(lo, hi))
-    merged = upsert(stored_bookings, batch, ["flight_id"], facts.MEASURES).checkpoint(eager=True)
-    changed, obs = _observed_count(merged, F.col("change_type").isin("inserted", "updated"))
-    wh.replace_partitions("fact_booking_by_flight", changed.drop("change_type"), materialise=False)
-    rows_booking = _obs_value(obs)
-
-    # Traffic of [start, horizon], rebuilt from every stored flight with a leg in the range.
-    bookings_now = wh.read("fact_booking_by_flight").where(F.col("departure_date_key") <= top)
-    legs = flights_now.where(
-        F.col("departure_date_key").between(lo, top) | F.col("arrival_date_key").between(lo, top)
-    )
-    new_traffic = facts.fact_daily_airport_traffic(legs, bookings_now, start, horizon).checkpoint(eager=True)
-    rows_traffic = replace_traffic_range(wh, new_traffic, start, horizon)
-
-    # Weather readings of the window whose key is new.
-    readings = facts.fact_weather(sources.weatherdata, start, end)
-    stored_weather = wh.read("fact_weather").where(F.col("date_key").between(lo, hi))
-    new_weather, obs = _observed_count(
-        insert_missing(stored_weather, readings, ["date_key", "weather_time", "station"]).checkpoint(eager=True)
-    )
-    wh.append("fact_weather", new_weather)
-    rows_weather = _obs_value(obs)
+    with _step("calendar"):
+        stored_days = wh.read("dim_date") if wh.exists("dim_date") else None
+        wh.append("dim_date", insert_missing(stored_days, dim_date(spark, start, horizon), ["date_key"]))
+        calendar = wh.read("dim_date")
+
+    with _step("dimensions"):
+        if merge_dimensions or not wh.exists("dim_airport"):
+            airport = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
+            airline = merge_dimension(wh, "dim_airline", dims.dim_airline(sources.airline, airport))
+            airplane = merge_dimension(
+                wh, "dim_airplane", dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
+            )
+            route = add_routes(wh, dims.dim_route(sources.flight, airport, end))
+        else:
+            # Same airport snapshot as the stored routes: only this window's flights can add routes.
+            airport, airline, airplane = wh.read("dim_airport"), wh.read("dim_airline"), wh.read("dim_airplane")
+            route = add_routes(wh, dims.dim_route(sources.flight, airport, end, start))
+
+    with _step("fact_flight"):
+        window_flights = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end)
+        stored_flights = wh.read("fact_flight")
+        new_flights, obs = _observed_count(insert_missing(stored_flights, window_flights, ["flight_id"]))
+        wh.append("fact_flight", new_flights)
+        rows_flight = _obs_value(obs)
+
+    with _step("fact_booking_by_flight"):
+        flights_now = wh.read("fact_flight")
+        in_window = flights_now.where(F.col("departure_date_key").between(lo, hi))
+        prefilter = in_window.count() <= BOOKING_PREFILTER_LIMIT
+        batch = facts.fact_booking_by_flight(sources.booking, in_window, prefilter=prefilter)
+        stored_bookings = wh.read("fact_booking_by_flight").where(F.col("departure_date_key").between(lo, hi))
+        merged = upsert(stored_bookings, batch, ["flight_id"], facts.MEASURES).checkpoint(eager=True)
+        changed, obs = _observed_count(merged, F.col("change_type").isin("inserted", "updated"))
+        wh.replace_partitions("fact_booking_by_flight", changed.drop("change_type"), materialise=False)
+        rows_booking = _obs_value(obs)
+
+    with _step("fact_daily_airport_traffic"):
+        bookings_now = wh.read("fact_booking_by_flight").where(F.col("departure_date_key") <= top)
+        legs = flights_now.where(
+            F.col("departure_date_key").between(lo, top) | F.col("arrival_date_key").between(lo, top)
+        )
+        new_traffic = facts.fact_daily_airport_traffic(legs, bookings_now, start, horizon)
+        rows_traffic = replace_traffic_range(wh, new_traffic, start, horizon)
+
+    with _step("fact_weather"):
+        readings = facts.fact_weather(sources.weatherdata, start, end)
+        stored_weather = wh.read("fact_weather").where(F.col("date_key").between(lo, hi))
+        new_weather, obs = _observed_count(insert_missing(stored_weather, readings, ["date_key", "weather_time", "station"]))
+        wh.append("fact_weather", new_weather)
+        rows_weather = _obs_value(obs)
     return LoadCounts(rows_flight, rows_booking, rows_traffic, rows_weather)
 
 
@@ -321,12 +352,16 @@ def closed_window(control: Row, as_of, last_source_date: dt.date) -> tuple[dt.da
     return closed_until, start, end
 
 
-def refresh_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
+def refresh_closed_days(
+    wh: Warehouse, sources: Sources, as_of, merge_dimensions: bool = True, rebuild_status: bool = True
+) -> DataFrame:
     """Load up to ``batch_days`` closed days after the mark, or log a skipped run.
 
     ``closed_until = min(date(as_of - delay) - 1 day, last source departure date)``.
     A failure is logged FAILED and leaves the mark where it was; the error is
-    raised again. Returns the appended run-log row.
+    raised again. Returns the appended run-log row. A caller running several
+    refreshes over one source snapshot may merge dimensions and rebuild the
+    day status only once (``merge_dimensions``, ``rebuild_status``).
     """
     control = _control(wh)
     if control is None:
@@ -352,13 +387,14 @@ def refresh_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
         loaded_from_date=start, loaded_to_date=end, status="RUNNING", message="refresh",
     )
     try:
-        counts = load_range(wh, sources, start, end)
+        counts = load_range(wh, sources, start, end, merge_dimensions=merge_dimensions)
     except Exception as exc:
         _finish_run(wh, run_id, "FAILED", str(exc)[:1000])
         _write_control(wh, last_status="FAILED", last_message=str(exc)[:1000])
         raise
     _finish_run(wh, run_id, "SUCCESS", f"loaded {start} to {end}", counts)
-    rebuild_business_day_status(wh, sources, as_of, delay)
+    if rebuild_status:
+        rebuild_business_day_status(wh, sources, as_of, delay)
     _write_control(wh, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end, last_status="SUCCESS",
                    last_message=f"loaded {start} to {end}")
     return run_rows(wh, run_id, run_id)
@@ -367,8 +403,8 @@ def refresh_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
 def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of, max_runs: int = 100000) -> DataFrame:
     """Refresh at one ``as_of`` until a run is skipped; returns the appended runs in order."""
     first = None
-    for _ in range(max_runs):
-        row = refresh_closed_days(wh, sources, as_of).first()
+    for i in range(max_runs):
+        row = refresh_closed_days(wh, sources, as_of, merge_dimensions=i == 0, rebuild_status=False).first()
         first = row["run_id"] if first is None else first
         if row["status"] == "SKIPPED":
             break
