@@ -54,7 +54,7 @@ def airport_network_components(fact_flight: DataFrame, max_iterations: int = 100
 def airport_hub_rank(
     fact_flight: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-4,
     check_every: int = 10,
     max_iterations: int = 500,
 ) -> DataFrame:
@@ -66,7 +66,9 @@ def airport_hub_rank(
     uniformly, the fixed point is the normalised solution of
     ``y = (1 - d) / N + d * P^T y`` with dangling rows left empty, which needs
     no global sum inside the loop. Iterates until the largest relative change
-    over ``check_every`` steps is below ``tolerance``.
+    over ``check_every`` steps is below ``tolerance``; the error left is then
+    about ``damping ** check_every / (1 - damping ** check_every)`` times that
+    change, a quarter of it for the defaults.
     """
     checkpoint_root(fact_flight.sparkSession)
     nodes = _nodes(fact_flight).checkpoint()
