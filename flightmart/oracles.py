@@ -20,7 +20,7 @@ def _text(name: str) -> str:
 
 
 def oracle(name: str) -> str:
-    """The complete DuckDB statement for query ``name``."""
+    """The complete DuckDB statement for query ``name``; for a shared prefix, the prefix itself."""
     body = _text(name)
     first, _, rest = body.partition("\n")
     if first.startswith(_PREFIX):

@@ -19,10 +19,27 @@ from flightmart.functions.labels import band_label
 from flightmart.functions.numeric import half_up_pct, half_up_ratio
 
 AIRPORT_GROUP = ["airport_label", "airport_name", "city", "country", "iata", "latitude", "longitude"]
+TEXT_GROUP = {"airport_label", "airport_name", "city", "country", "iata", "airline_name", "airline_iata"}
 
 
-def _airport_totals(traffic: DataFrame, dim_airport: DataFrame, mapped_only: bool, group: list[str]) -> DataFrame:
-    airports = dim_airport.select("airport_id", *{*AIRPORT_GROUP, *group})
+def collated(df: DataFrame, columns, collation: str | None) -> DataFrame:
+    """Text grouping columns under ``collation`` (for example ``UNICODE_CI_AI``); exact when None.
+
+    With a case- and accent-insensitive collation, spellings such as
+    ``Norvia`` and ``NORVIA`` fall into one group.
+    """
+    if collation is None:
+        return df
+    for c in columns:
+        if c in TEXT_GROUP and c in df.columns:
+            df = df.withColumn(c, F.collate(F.col(c), collation))
+    return df
+
+
+def _airport_totals(
+    traffic: DataFrame, dim_airport: DataFrame, mapped_only: bool, group: list[str], collation: str | None = None
+) -> DataFrame:
+    airports = collated(dim_airport.select("airport_id", *{*AIRPORT_GROUP, *group}), group, collation)
     if mapped_only:
         airports = airports.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return (
@@ -49,24 +66,24 @@ def _airport_columns() -> list[str]:
     ]
 
 
-def top_airports_by_traffic(traffic: DataFrame, dim_airport: DataFrame, n: int = 20) -> DataFrame:
+def top_airports_by_traffic(traffic: DataFrame, dim_airport: DataFrame, n: int = 20, collation: str | None = None) -> DataFrame:
     """Mapped airports (both coordinates known) ranked by flights handled, departures plus arrivals."""
-    totals = _airport_totals(traffic, dim_airport, True, AIRPORT_GROUP)
+    totals = _airport_totals(traffic, dim_airport, True, AIRPORT_GROUP, collation)
     order = [F.col("total_flights").desc(), *[F.col(c).asc_nulls_last() for c in AIRPORT_GROUP]]
     return totals.orderBy(*order).limit(n).select(*_airport_columns())
 
 
-def top_airports_by_revenue(traffic: DataFrame, dim_airport: DataFrame, n: int = 20) -> DataFrame:
+def top_airports_by_revenue(traffic: DataFrame, dim_airport: DataFrame, n: int = 20, collation: str | None = None) -> DataFrame:
     """Mapped airports with positive revenue ranked by revenue handled at both ends of each flight."""
-    totals = _airport_totals(traffic, dim_airport, True, AIRPORT_GROUP).where(F.col("total_revenue") > 0)
+    totals = _airport_totals(traffic, dim_airport, True, AIRPORT_GROUP, collation).where(F.col("total_revenue") > 0)
     order = [F.col("total_revenue").desc(), *[F.col(c).asc_nulls_last() for c in AIRPORT_GROUP]]
     return totals.orderBy(*order).limit(n).select(*_airport_columns())
 
 
-def top_countries_by_revenue(traffic: DataFrame, dim_airport: DataFrame, n: int = 10) -> DataFrame:
-    """Countries (exact spelling, NULL left out) ranked by revenue; all measures as doubles."""
+def top_countries_by_revenue(traffic: DataFrame, dim_airport: DataFrame, n: int = 10, collation: str | None = None) -> DataFrame:
+    """Countries (exact spelling unless ``collation``, NULL left out) ranked by revenue; measures as doubles."""
     totals = _airport_totals(
-        traffic, dim_airport.where(F.col("country").isNotNull()), False, ["country"]
+        traffic, dim_airport.where(F.col("country").isNotNull()), False, ["country"], collation
     )
     return (
         totals.orderBy(F.col("total_revenue").desc(), F.col("country").asc())
@@ -96,9 +113,13 @@ def _revenue_measures(grouped) -> DataFrame:
     )
 
 
-def airline_revenue(fact_flight: DataFrame, fact_booking: DataFrame, dim_airline: DataFrame) -> DataFrame:
+def airline_revenue(fact_flight: DataFrame, fact_booking: DataFrame, dim_airline: DataFrame, collation: str | None = None) -> DataFrame:
     """Exact per-airline totals of booked flights, grouped by name and IATA code as stored."""
-    airlines = dim_airline.select("airline_id", "airline_name", F.col("iata").alias("airline_iata"))
+    airlines = collated(
+        dim_airline.select("airline_id", "airline_name", F.col("iata").alias("airline_iata")),
+        ["airline_name", "airline_iata"],
+        collation,
+    )
     booked = _booked_flights(fact_flight, fact_booking).join(airlines, "airline_id")
     return _revenue_measures(booked.groupBy("airline_name", "airline_iata")).where(F.col("revenue").isNotNull())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import as_date, dim_date
 from flightmart.operators import dimensions as dims
 from flightmart.operators import facts
+from flightmart.session import checkpoint_root
 from flightmart.sources.scan import Sources
 
 
@@ -63,13 +64,16 @@ def build_star(sources: Sources, start: dt.date | str | None = None, end: dt.dat
     else:
         start, end = as_date(start), as_date(end)
         horizon = facts.arrival_horizon(sources.flight, start, end)
+    checkpoint_root(spark)
     calendar = dim_date(spark, start, horizon)
-    airport = dims.with_keys("dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
-    airline = dims.with_keys("dim_airline", dims.dim_airline(sources.airline, airport))
+    # Dimensions are small reference tables; materialising them once keeps their
+    # key numbering from being recomputed inside every fact plan.
+    airport = dims.with_keys("dim_airport", dims.dim_airport(sources.airport, sources.airport_geo)).checkpoint()
+    airline = dims.with_keys("dim_airline", dims.dim_airline(sources.airline, airport)).checkpoint()
     airplane = dims.with_keys(
         "dim_airplane", dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
-    )
-    route = dims.with_keys("dim_route", dims.dim_route(sources.flight, airport, end))
+    ).checkpoint()
+    route = dims.with_keys("dim_route", dims.dim_route(sources.flight, airport, end)).checkpoint()
     flight = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end)
     booking = facts.fact_booking_by_flight(sources.booking, flight)
     traffic = facts.fact_daily_airport_traffic(flight, booking, start, horizon)

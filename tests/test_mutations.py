@@ -147,3 +147,18 @@ def test_refresh_rejects_missing_control(spark, tmp_path):
         raise AssertionError("expected a rejection")
     except jobs.LoadRejected:
         pass
+
+
+def test_collation_option_merges_spellings(spark, tmp_path):
+    from flightmart.sources.schemas import SOURCE_SCHEMAS
+
+    src = golden_sources(spark)
+    geo = spark.createDataFrame(
+        [(1, "Aville", "Xland", Decimal("10"), Decimal("20")), (2, "Btown", "XLAND", Decimal("30"), Decimal("40")),
+         (3, "Cport", "Yland", Decimal("50"), Decimal("60"))],
+        SOURCE_SCHEMAS["airport_geo"],
+    )
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.load_range(wh, src.with_table("airport_geo", geo), "2015-06-01", "2015-07-02")
+    rows = R.top_countries_by_revenue(wh.read("fact_daily_airport_traffic"), wh.read("dim_airport"), collation="UNICODE_CI_AI").collect()
+    assert len(rows) == 2
