@@ -88,6 +88,14 @@ def dim_route(flight: DataFrame, airports: DataFrame, end: dt.date | None = None
 
     ``(a, b)`` and ``(b, a)`` are separate routes; ``from = to`` is kept.
     """
+    return label_routes(route_pairs(flight, end, start), airports)
+
+
+def label_routes(pairs: DataFrame, airports: DataFrame) -> DataFrame:
+    """Labels, cities and countries of both ends of (from_airport_id, to_airport_id) pairs.
+
+    Pairs with an airport missing from ``airports`` drop out.
+    """
     ends = airports.select("airport_id", "airport_label", "city", "country")
     origin = ends.select(
         F.col("airport_id").alias("from_airport_id"),
@@ -102,8 +110,7 @@ def dim_route(flight: DataFrame, airports: DataFrame, end: dt.date | None = None
         F.col("country").alias("to_country"),
     )
     return (
-        route_pairs(flight, end, start)
-        .join(origin, "from_airport_id")
+        pairs.join(origin, "from_airport_id")
         .join(dest, "to_airport_id")
         .select(
             "from_airport_id",
@@ -126,7 +133,7 @@ def with_keys(name: str, dim: DataFrame, stored: DataFrame | None = None) -> Dat
     return keyed.select(key, *dim.columns)
 
 
-def upsert_dimension(name: str, stored: DataFrame | None, snapshot: DataFrame) -> DataFrame:
+def upsert_dimension(name: str, stored: DataFrame | None, snapshot: DataFrame, fresh_rows: int | None = None) -> DataFrame:
     """Merge a fresh snapshot of dimension ``name`` into its stored rows.
 
     New members get keys after the stored maximum in natural-key order;
@@ -135,5 +142,5 @@ def upsert_dimension(name: str, stored: DataFrame | None, snapshot: DataFrame) -
     Adds ``change_type`` (inserted, updated, unchanged or kept).
     """
     natural, key = DIM_KEYS[name]
-    keyed = assign_keys(stored, snapshot, natural, key).select(key, *snapshot.columns)
+    keyed = assign_keys(stored, snapshot, natural, key, fresh_rows).select(key, *snapshot.columns)
     return upsert(stored, keyed, natural, [c for c in snapshot.columns if c not in natural])

@@ -76,32 +76,44 @@ def _obs_value(obs: Observation) -> int:
     return int(obs.get.get("n") or 0)
 
 
-def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> tuple[DataFrame, int]:
     """Upsert a dimension by natural key; stored members keep their surrogate keys.
 
-    An exact count of new and changed members comes first; when both are zero
-    the stored dimension is already current and nothing is written.
+    Returns the stored dimension and how many members were inserted. An exact
+    count of new and changed members comes first; when both are zero the
+    stored dimension is already current and nothing is written.
     """
     natural, _ = dims.DIM_KEYS[name]
     stored = wh.read(name) if wh.exists(name) else None
     if stored is not None:
         change = load_metrics(stored, batch, natural, [c for c in batch.columns if c not in natural]).first()
         if change["inserted"] == 0 and change["changed"] == 0:
-            return stored
-    merged = dims.upsert_dimension(name, stored, batch).drop("change_type").checkpoint(eager=True)
+            return stored, 0
+        inserted = int(change["inserted"])
+    else:
+        inserted = batch.count()
+    merged = dims.upsert_dimension(name, stored, batch, inserted).drop("change_type").checkpoint(eager=True)
     wh.replace(name, merged, materialise=False)
-    return wh.read(name)
+    return wh.read(name), inserted
+
 
+def add_routes(wh: Warehouse, flight: DataFrame, airport: DataFrame, end, start=None) -> DataFrame:
+    """Insert routes of flights departing in ``[start, end]`` not yet stored; stored routes never change.
 
-def add_routes(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Insert routes not yet stored, keyed after the stored maximum; stored routes never change."""
+    New pairs are found on the two key columns first; only those are
+    labelled and keyed after the stored maximum.
+    """
     keys = ["from_airport_id", "to_airport_id"]
     stored = wh.read("dim_route") if wh.exists("dim_route") else None
-    fresh = insert_missing(stored, batch, keys).checkpoint(eager=True)
-    if stored is not None and fresh.isEmpty():
+    pairs = dims.route_pairs(flight, end, start)
+    if stored is not None:
+        pairs = pairs.join(stored.select(*keys), keys, "left_anti")
+    fresh = dims.label_routes(pairs, airport).checkpoint(eager=True)
+    fresh_rows = fresh.count()
+    if stored is not None and fresh_rows == 0:
         return stored
-    keyed = assign_keys(stored, fresh, keys, "route_key")
-    wh.append("dim_route", keyed.select("route_key", *batch.columns))
+    keyed = assign_keys(stored, fresh, keys, "route_key", fresh_rows)
+    wh.append("dim_route", keyed.select("route_key", *fresh.columns))
     return wh.read("dim_route")
 
 
@@ -122,21 +134,27 @@ def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bo
 
     with _step("calendar"):
         stored_days = wh.read("dim_date") if wh.exists("dim_date") else None
-        wh.append("dim_date", insert_missing(stored_days, dim_date(spark, start, horizon), ["date_key"]))
+        days = dim_date(spark, start, horizon)
+        if stored_days is not None:
+            days = days.join(stored_days.select("date_key"), "date_key", "left_anti")
+        if not days.isEmpty():
+            wh.append("dim_date", days)
         calendar = wh.read("dim_date")
 
     with _step("dimensions"):
+        new_airports = 0
         if merge_dimensions or not wh.exists("dim_airport"):
-            airport = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
-            airline = merge_dimension(wh, "dim_airline", dims.dim_airline(sources.airline, airport))
-            airplane = merge_dimension(
+            airport, new_airports = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
+            airline, _ = merge_dimension(wh, "dim_airline", dims.dim_airline(sources.airline, airport))
+            airplane, _ = merge_dimension(
                 wh, "dim_airplane", dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
             )
-            route = add_routes(wh, dims.dim_route(sources.flight, airport, end))
         else:
-            # Same airport snapshot as the stored routes: only this window's flights can add routes.
             airport, airline, airplane = wh.read("dim_airport"), wh.read("dim_airline"), wh.read("dim_airplane")
-            route = add_routes(wh, dims.dim_route(sources.flight, airport, end, start))
+        # Stored routes already hold every valid pair of earlier flights unless
+        # airports were added; then earlier flights may form new valid pairs.
+        history = new_airports > 0 or not wh.exists("dim_route") or (merge_dimensions and wh.read("dim_route").isEmpty())
+        route = add_routes(wh, sources.flight, airport, end, None if history else start)
 
     with _step("fact_flight"):
         window_flights = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end)
@@ -187,7 +205,7 @@ def replace_traffic_range(wh: Warehouse, batch: DataFrame, start, end) -> int:
     in_range = stored.where(F.col("date_key").between(lo, hi))
     metrics = load_metrics(in_range, batch, ["date_key", "airport_id"], facts.TRAFFIC_MEASURES).first()
     vanishing = in_range.select("date_key").distinct().join(batch.select("date_key").distinct(), "date_key", "left_anti")
-    if vanishing.limit(1).count() == 0:
+    if metrics["stored_only"] == 0 or vanishing.isEmpty():
         wh.replace_partitions("fact_daily_airport_traffic", batch, materialise=False)
     else:
         kept = stored.where(~F.col("date_key").between(lo, hi))
@@ -243,33 +261,38 @@ def _control(wh: Warehouse) -> Row | None:
 
 
 def _write_control(wh: Warehouse, **values) -> None:
+    """Rewrite the one control row with ``values`` changed; built on the driver, so no self-read."""
     row = {f.name: None for f in TABLE_SCHEMAS["etl_control"].fields}
     current = _control(wh)
     if current is not None:
         row.update(current.asDict())
     row.update(values)
     row["updated_at"] = dt.datetime.now()
-    wh.replace("etl_control", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_control"]))
+    wh.replace("etl_control", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_control"]), materialise=False)
 
 
-def _append_run(wh: Warehouse, **values) -> int:
-    log = wh.read("etl_run_log")
-    run_id = int(log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
+def _run_row(**values) -> dict:
     row = {f.name: None for f in TABLE_SCHEMAS["etl_run_log"].fields}
     row.update({c: 0 for c in COUNT_COLUMNS})
-    row.update(values, run_id=run_id, started_at=values.get("started_at") or _now())
-    wh.append("etl_run_log", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_run_log"]))
-    return run_id
+    row.update(values)
+    return row
 
 
-def _finish_run(wh: Warehouse, run_id: int, status: str, message: str | None, counts: LoadCounts | None = None) -> None:
+def _append_run(wh: Warehouse, **values) -> dict:
+    """Append a run-log row with the next run id; returns the row as written."""
     log = wh.read("etl_run_log")
-    hit = F.col("run_id") == F.lit(run_id)
-    updates = {"status": F.lit(status), "message": F.lit(message).cast("string"), "finished_at": F.lit(_now()).cast("timestamp_ntz")}
+    run_id = int(log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
+    row = _run_row(**values, run_id=run_id, started_at=values.get("started_at") or _now())
+    wh.append("etl_run_log", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_run_log"]))
+    return row
+
+
+def _finish_run(wh: Warehouse, run: dict, status: str, message: str | None, counts: LoadCounts | None = None) -> None:
+    """Replace the run's own partition of the log with its final state."""
+    row = dict(run, status=status, message=message, finished_at=_now())
     if counts is not None:
-        updates.update({c: F.lit(v).cast("bigint") for c, v in counts.as_row().items()})
-    cols = [F.when(hit, updates[c]).otherwise(F.col(c)).alias(c) if c in updates else F.col(c) for c in log.columns]
-    wh.replace("etl_run_log", log.select(*cols))
+        row.update(counts.as_row())
+    wh.replace_partitions("etl_run_log", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_run_log"]), materialise=False)
 
 
 def run_rows(wh: Warehouse, first_run: int, last_run: int | None = None) -> DataFrame:
@@ -325,17 +348,18 @@ def initial_load(
         last_message="initial load started",
     )
     rebuild_business_day_status(wh, sources, as_of, delay_hours)
-    run_id = _append_run(
+    run = _append_run(
         wh, pipeline_name=pipeline, requested_from_date=first, requested_to_date=end,
         loaded_from_date=first, loaded_to_date=end, status="RUNNING", message="initial load",
     )
+    run_id = run["run_id"]
     try:
         counts = load_range(wh, sources, first, end)
     except Exception as exc:
-        _finish_run(wh, run_id, "FAILED", str(exc)[:1000])
+        _finish_run(wh, run, "FAILED", str(exc)[:1000])
         _write_control(wh, last_status="FAILED", last_message=str(exc)[:1000])
         raise
-    _finish_run(wh, run_id, "SUCCESS", f"loaded {first} to {end}", counts)
+    _finish_run(wh, run, "SUCCESS", f"loaded {first} to {end}", counts)
     _write_control(wh, last_loaded_date=end, closed_until_date=end, last_status="SUCCESS",
                    last_message=f"initial load of {first} to {end}")
     return run_rows(wh, run_id, run_id)
@@ -377,22 +401,23 @@ def refresh_closed_days(
     closed_until, start, end = closed_window(control, as_of, last_source)
     if closed_until <= control["last_loaded_date"]:
         run_id = _append_run(wh, pipeline_name=pipeline, status="SKIPPED", message="no closed day waiting",
-                             finished_at=_now())
+                             finished_at=_now())["run_id"]
         rebuild_business_day_status(wh, sources, as_of, delay)
         _write_control(wh, as_of=as_of, closed_until_date=closed_until, last_status="SKIPPED",
                        last_message="no closed day waiting")
         return run_rows(wh, run_id, run_id)
-    run_id = _append_run(
+    run = _append_run(
         wh, pipeline_name=pipeline, requested_from_date=start, requested_to_date=closed_until,
         loaded_from_date=start, loaded_to_date=end, status="RUNNING", message="refresh",
     )
+    run_id = run["run_id"]
     try:
         counts = load_range(wh, sources, start, end, merge_dimensions=merge_dimensions)
     except Exception as exc:
-        _finish_run(wh, run_id, "FAILED", str(exc)[:1000])
+        _finish_run(wh, run, "FAILED", str(exc)[:1000])
         _write_control(wh, last_status="FAILED", last_message=str(exc)[:1000])
         raise
-    _finish_run(wh, run_id, "SUCCESS", f"loaded {start} to {end}", counts)
+    _finish_run(wh, run, "SUCCESS", f"loaded {start} to {end}", counts)
     if rebuild_status:
         rebuild_business_day_status(wh, sources, as_of, delay)
     _write_control(wh, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end, last_status="SUCCESS",
@@ -417,7 +442,7 @@ def mark_stopped_run_failed(wh: Warehouse) -> int | None:
     if latest is None:
         return None
     if latest["status"] == "RUNNING":
-        _finish_run(wh, latest["run_id"], "FAILED", "stopped before finishing")
+        _finish_run(wh, latest.asDict(), "FAILED", "stopped before finishing")
     if latest["status"] in ("RUNNING", "FAILED"):
         return int(latest["run_id"])
     return None

@@ -78,16 +78,17 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("updated_at", TS),
     ),
     "etl_run_log": _schema(
-        ("run_id", L), ("pipeline_name", S), ("started_at", TSN), ("finished_at", TSN), ("requested_from_date", D),
+        ("pipeline_name", S), ("started_at", TSN), ("finished_at", TSN), ("requested_from_date", D),
         ("requested_to_date", D), ("loaded_from_date", D), ("loaded_to_date", D), ("status", S), ("message", S),
         ("rows_fact_flight", L), ("rows_fact_booking_by_flight", L), ("rows_fact_daily_airport_traffic", L),
-        ("rows_fact_weather", L),
+        ("rows_fact_weather", L), ("run_id", L),
     ),
 }
 
 WAREHOUSE_TABLES = tuple(TABLE_SCHEMAS)
 
 PARTITION_COLUMN = {
+    "etl_run_log": "run_id",
     "fact_flight": "departure_date_key",
     "fact_booking_by_flight": "departure_date_key",
     "fact_daily_airport_traffic": "date_key",
