@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -120,27 +121,56 @@ def add_routes(wh: Warehouse, flight: DataFrame, airport: DataFrame, end, start=
 def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bool = True) -> LoadCounts:
     """Load or replay the departure window ``[start, end]``; returns rows inserted plus changed per fact.
 
-    Order: arrival horizon, calendar, dimensions, flights, booking measures,
-    traffic, weather. Replaying a window over unchanged sources writes
+    Order: arrival horizon, then dimensions, flights, booking measures and
+    traffic in turn, with the calendar (needed before flights) and the
+    weather loaded on a second thread meanwhile. Replaying a window over unchanged sources writes
     nothing new and returns zeros. ``merge_dimensions=False`` reuses the
     stored airport, airline and airplane dimensions, for a caller that merged
     them from the same source snapshot already; new routes are always added.
     """
-    spark = wh.spark
     start, end = as_date(start), as_date(end)
     with _step("horizon"):
         horizon = facts.arrival_horizon(sources.flight, start, end)
-    lo, hi, top = date_key_of(start), date_key_of(end), date_key_of(horizon)
+    # The calendar and the weather depend on no other step; their small jobs
+    # run beside the flight chain instead of leaving the cluster idle.
+    with ThreadPoolExecutor(max_workers=2, thread_name_prefix="load-range") as pool:
+        weather_job = pool.submit(_load_weather, wh, sources, start, end)
+        calendar_job = pool.submit(_load_calendar, wh, start, horizon)
+        rows_flight, rows_booking, rows_traffic = _load_flight_chain(
+            wh, sources, start, end, horizon, calendar_job, merge_dimensions
+        )
+        rows_weather = weather_job.result()
+    return LoadCounts(rows_flight, rows_booking, rows_traffic, rows_weather)
+
 
+def _load_calendar(wh: Warehouse, start: dt.date, horizon: dt.date) -> DataFrame:
+    """Insert the days of ``[start, horizon]`` missing from ``dim_date``; returns the stored calendar."""
     with _step("calendar"):
         stored_days = wh.read("dim_date") if wh.exists("dim_date") else None
-        days = dim_date(spark, start, horizon)
+        days = dim_date(wh.spark, start, horizon)
         if stored_days is not None:
             days = days.join(stored_days.select("date_key"), "date_key", "left_anti")
         if not days.isEmpty():
             wh.append("dim_date", days)
-        calendar = wh.read("dim_date")
+        return wh.read("dim_date")
+
+
+def _load_weather(wh: Warehouse, sources: Sources, start: dt.date, end: dt.date) -> int:
+    """Insert the window's weather readings not yet stored; returns how many."""
+    lo, hi = date_key_of(start), date_key_of(end)
+    with _step("fact_weather"):
+        readings = facts.fact_weather(sources.weatherdata, start, end)
+        stored_weather = wh.read("fact_weather").where(F.col("date_key").between(lo, hi))
+        new_weather, obs = _observed_count(insert_missing(stored_weather, readings, ["date_key", "weather_time", "station"]))
+        wh.append("fact_weather", new_weather)
+        return _obs_value(obs)
+
 
+def _load_flight_chain(
+    wh: Warehouse, sources: Sources, start: dt.date, end: dt.date, horizon: dt.date, calendar_job, merge_dimensions: bool
+) -> tuple[int, int, int]:
+    """Dimensions, flights, booking measures and traffic of one window, in that order."""
+    lo, hi, top = date_key_of(start), date_key_of(end), date_key_of(horizon)
     with _step("dimensions"):
         new_airports = 0
         if merge_dimensions or not wh.exists("dim_airport"):
@@ -156,6 +186,7 @@ def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bo
         history = new_airports > 0 or not wh.exists("dim_route") or (merge_dimensions and wh.read("dim_route").isEmpty())
         route = add_routes(wh, sources.flight, airport, end, None if history else start)
 
+    calendar = calendar_job.result()
     with _step("fact_flight"):
         window_flights = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end)
         stored_flights = wh.read("fact_flight")
@@ -181,14 +212,7 @@ def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bo
         )
         new_traffic = facts.fact_daily_airport_traffic(legs, bookings_now, start, horizon)
         rows_traffic = replace_traffic_range(wh, new_traffic, start, horizon)
-
-    with _step("fact_weather"):
-        readings = facts.fact_weather(sources.weatherdata, start, end)
-        stored_weather = wh.read("fact_weather").where(F.col("date_key").between(lo, hi))
-        new_weather, obs = _observed_count(insert_missing(stored_weather, readings, ["date_key", "weather_time", "station"]))
-        wh.append("fact_weather", new_weather)
-        rows_weather = _obs_value(obs)
-    return LoadCounts(rows_flight, rows_booking, rows_traffic, rows_weather)
+    return rows_flight, rows_booking, rows_traffic
 
 
 def replace_traffic_range(wh: Warehouse, batch: DataFrame, start, end) -> int:
@@ -260,10 +284,14 @@ def _control(wh: Warehouse) -> Row | None:
     return rows[0] if rows else None
 
 
-def _write_control(wh: Warehouse, **values) -> None:
-    """Rewrite the one control row with ``values`` changed; built on the driver, so no self-read."""
+def _write_control(wh: Warehouse, current: Row | None = None, **values) -> None:
+    """Rewrite the one control row with ``values`` changed; built on the driver, so no self-read.
+
+    ``current`` is the stored row when the caller has just read it.
+    """
     row = {f.name: None for f in TABLE_SCHEMAS["etl_control"].fields}
-    current = _control(wh)
+    if current is None:
+        current = _control(wh)
     if current is not None:
         row.update(current.asDict())
     row.update(values)
@@ -282,7 +310,7 @@ def _append_run(wh: Warehouse, **values) -> dict:
     """Append a run-log row with the next run id; returns the row as written."""
     log = wh.read("etl_run_log")
     run_id = int(log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
-    row = _run_row(**values, run_id=run_id, started_at=values.get("started_at") or _now())
+    row = _run_row(**{**values, "run_id": run_id, "started_at": values.get("started_at") or _now()})
     wh.append("etl_run_log", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_run_log"]))
     return row
 
@@ -387,12 +415,26 @@ def refresh_closed_days(
     refreshes over one source snapshot may merge dimensions and rebuild the
     day status only once (``merge_dimensions``, ``rebuild_status``).
     """
+    run_id, _ = _refresh(wh, sources, as_of, merge_dimensions, rebuild_status)
+    return run_rows(wh, run_id, run_id)
+
+
+def _refresh(
+    wh: Warehouse, sources: Sources, as_of, merge_dimensions: bool, rebuild_status: bool,
+    last_source: dt.date | None = None,
+) -> tuple[int, str]:
+    """One closed-day refresh; returns the run id and its status.
+
+    ``last_source`` is the last source departure date when the caller has
+    already computed it for this source snapshot.
+    """
     control = _control(wh)
     if control is None:
         raise LoadRejected("no control row: run the initial load first")
     if control["batch_days"] is None or int(control["batch_days"]) < 1:
         raise LoadRejected("batch_days must be at least 1")
-    _, last_source = _source_dates(sources)
+    if last_source is None:
+        _, last_source = _source_dates(sources)
     if last_source is None:
         raise LoadRejected("the flight source is empty")
     as_of = as_timestamp(as_of)
@@ -400,12 +442,13 @@ def refresh_closed_days(
     pipeline = control["pipeline_name"]
     closed_until, start, end = closed_window(control, as_of, last_source)
     if closed_until <= control["last_loaded_date"]:
+        now = _now()
         run_id = _append_run(wh, pipeline_name=pipeline, status="SKIPPED", message="no closed day waiting",
-                             finished_at=_now())["run_id"]
+                             started_at=now, finished_at=now)["run_id"]
         rebuild_business_day_status(wh, sources, as_of, delay)
-        _write_control(wh, as_of=as_of, closed_until_date=closed_until, last_status="SKIPPED",
+        _write_control(wh, current=control, as_of=as_of, closed_until_date=closed_until, last_status="SKIPPED",
                        last_message="no closed day waiting")
-        return run_rows(wh, run_id, run_id)
+        return run_id, "SKIPPED"
     run = _append_run(
         wh, pipeline_name=pipeline, requested_from_date=start, requested_to_date=closed_until,
         loaded_from_date=start, loaded_to_date=end, status="RUNNING", message="refresh",
@@ -415,23 +458,25 @@ def refresh_closed_days(
         counts = load_range(wh, sources, start, end, merge_dimensions=merge_dimensions)
     except Exception as exc:
         _finish_run(wh, run, "FAILED", str(exc)[:1000])
-        _write_control(wh, last_status="FAILED", last_message=str(exc)[:1000])
+        _write_control(wh, current=control, last_status="FAILED", last_message=str(exc)[:1000])
         raise
     _finish_run(wh, run, "SUCCESS", f"loaded {start} to {end}", counts)
     if rebuild_status:
         rebuild_business_day_status(wh, sources, as_of, delay)
-    _write_control(wh, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end, last_status="SUCCESS",
-                   last_message=f"loaded {start} to {end}")
-    return run_rows(wh, run_id, run_id)
+    _write_control(wh, current=control, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end,
+                   last_status="SUCCESS", last_message=f"loaded {start} to {end}")
+    return run_id, "SUCCESS"
 
 
 def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of, max_runs: int = 100000) -> DataFrame:
     """Refresh at one ``as_of`` until a run is skipped; returns the appended runs in order."""
     first = None
+    _, last_source = _source_dates(sources)
     for i in range(max_runs):
-        row = refresh_closed_days(wh, sources, as_of, merge_dimensions=i == 0, rebuild_status=False).first()
-        first = row["run_id"] if first is None else first
-        if row["status"] == "SKIPPED":
+        run_id, status = _refresh(wh, sources, as_of, merge_dimensions=i == 0, rebuild_status=False,
+                                  last_source=last_source)
+        first = run_id if first is None else first
+        if status == "SKIPPED":
             break
     return run_rows(wh, first)
 
