@@ -1,7 +1,8 @@
 """Load jobs: one window, the initial load, closed-day refreshes, catch-up and retry.
 
-A job is a sequence of DataFrame writes run in order from the driver; the
-work inside each write runs in parallel tasks. Every write is idempotent:
+A job is a sequence of DataFrame writes issued from the driver, in order
+where one reads what another wrote and on a second thread where it does not;
+the work inside each write runs in parallel tasks. Every write is idempotent:
 flights and weather are insert-only by key, booking measures are upserted per
 flight into the window's partitions, traffic is replaced over its date range
 and dimensions are merged by natural key. The high-water mark in the control
