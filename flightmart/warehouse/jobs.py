@@ -1,7 +1,7 @@
 """Load jobs: one window, the initial load, closed-day refreshes, catch-up and retry.
 
 A job is a sequence of DataFrame writes issued from the driver, in order
-where one reads what another wrote and on a second thread where it does not;
+where one reads what another wrote and on worker threads where it does not;
 the work inside each write runs in parallel tasks. Every write is idempotent:
 flights and weather are insert-only by key, booking measures are upserted per
 flight into the window's partitions, traffic is replaced over its date range
@@ -123,9 +123,9 @@ def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bo
     """Load or replay the departure window ``[start, end]``; returns rows inserted plus changed per fact.
 
     Order: arrival horizon, then dimensions, flights, booking measures and
-    traffic in turn, with the calendar (needed before flights) and the
-    weather loaded on a second thread meanwhile. Replaying a window over unchanged sources writes
-    nothing new and returns zeros. ``merge_dimensions=False`` reuses the
+    traffic in turn, while worker threads load the calendar (needed before
+    flights) and the weather. Replaying a window over unchanged sources
+    writes nothing new and returns zeros. ``merge_dimensions=False`` reuses the
     stored airport, airline and airplane dimensions, for a caller that merged
     them from the same source snapshot already; new routes are always added.
     """
