@@ -48,7 +48,7 @@ def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     waiting = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        table = pa.table(batch.columns, names=batch.schema.names)
         table = table if waiting is None else pa.concat_tables([waiting, table])
         if not table.num_rows:
             continue

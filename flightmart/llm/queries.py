@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.llm.chat_perspectives import rotate_perspectives
 from flightmart.llm.exact_dedup import exact_duplicates
+from flightmart.llm.length_buckets import pack_by_length
+from flightmart.llm.license_scan import scan_licenses
 from flightmart.llm.near_dedup import near_duplicates
+from flightmart.llm.sentencepiece_codec import decode_pieces, encode_pieces
+from flightmart.llm.token_counts import count_tokens
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -16,3 +23,30 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, its group of near copies and whether it is the one to keep."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), model), model)
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices found in each document."""
+    return scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def length_bucket_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training batches of all documents, by length."""
+    return pack_by_length(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def conversation_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as told to train every one of its speakers."""
+    return rotate_perspectives(spark.read.parquet(f"{sf_dir}/conversations.parquet"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's size in bytes and byte-level BPE tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
