@@ -29,23 +29,39 @@ def _words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower())
 
 
-def _anchors(templates: list[list[str]]) -> list[str]:
-    """Words of which every shingle of every template holds at least one, longest words first."""
-    open_shingles = {tuple(t[i : i + SHINGLE_WORDS]) for t in templates for i in range(len(t) - SHINGLE_WORDS + 1)}
-    chosen = []
-    while open_shingles:
-        word = max({w for s in open_shingles for w in s}, key=lambda w: (len(w), sum(w in s for s in open_shingles), w))
-        chosen.append(word)
-        open_shingles = {s for s in open_shingles if word not in s}
+def anchor_words(templates: list[list[str]], containment: float) -> list[str]:
+    """A few words of which any text must hold one to share enough shingles with a template.
+
+    A template of m shingles matches with at least ``containment * m`` of them, so the
+    words need to appear in more than the remaining ones. Each step takes the word that
+    serves the most templates, then the longest.
+    """
+    shingles = [[" ".join(t[i : i + SHINGLE_WORDS]) for i in range(len(t) - SHINGLE_WORDS + 1)] for t in templates]
+    words = {w for t in templates for w in t}
+    chosen: list[str] = []
+
+    def is_open(template: list[str]) -> bool:
+        hit = sum(any(w in s for w in chosen) for s in template)
+        return hit <= len(template) - math.ceil(containment * len(template))
+
+    while left := [t for t in shingles if is_open(t)]:
+        useful = [w for w in words if w not in chosen and any(w in s and not any(c in s for c in chosen) for t in left for s in t)]
+        long_enough = [w for w in useful if len(w) >= 6] or useful
+        chosen.append(max(long_enough, key=lambda w: (sum(any(w in s for s in t) for t in left), len(w), w)))
     return chosen
 
 
 def _shingles(words: Column) -> Column:
-    """Hashes of each run of five words; none for fewer words."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)).otherwise(
-        F.expr("array()").cast("array<int>")
-    )
-    return F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, SHINGLE_WORDS), " ")))
+    """Hashes of each run of five words; none for fewer words.
+
+    The words are bound to a lambda variable, so they are split once and not for each run.
+    """
+
+    def hashed(w: Column) -> Column:
+        starts = F.when(F.size(w) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(w) - SHINGLE_WORDS + 1))
+        return F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(w, i, SHINGLE_WORDS), " ")))
+
+    return F.coalesce(F.element_at(F.transform(F.array(words), hashed), 1), F.expr("array()").cast("array<bigint>"))
 
 
 def _samples(shingles: Column, bands: int) -> Column:
@@ -70,8 +86,8 @@ def scan_licenses(
     For a template of m shingles, windows of 2m - 1 shingles begin every m, so each
     possible place of the notice lies whole in a window. The number of bands follows
     from the least similarity such a window can have, so that a notice is missed with
-    probability ``miss`` at most. Only texts that hold a word without which no shingle
-    of any template is possible are cut into windows.
+    probability ``miss`` at most. Only texts that hold a word without which no
+    template can match are cut into windows.
 
     Null, empty and short texts give no row; rows that repeat an id are judged together.
     """
@@ -95,23 +111,28 @@ def scan_licenses(
     templates = templates.withColumn("wanted", F.array_distinct(_shingles(words_of("notice")))).withColumn("samples", _samples(F.col("wanted"), most))
     keys = templates.select("license", "notice", "size", "wanted", F.posexplode("samples").alias("band", "sample"))
 
-    lowered = F.lower(F.col(text_col))
-    possible = F.lit(False)
-    for anchor in _anchors([words for _, _, words in texts]):
-        possible = possible | lowered.contains(anchor)
+    anchors = "|".join(anchor_words([words for _, _, words in texts], containment))
+    possible = F.col(text_col).rlike(f"(?i){anchors}")
     shingled = docs.where(possible).select(F.col(id_col).alias("doc"), _shingles(words_of(text_col)).alias("shingles")).where(F.size("shingles") > 0)
     layouts = F.array(*[F.struct(F.lit(m).alias("size"), F.lit(b).alias("bands")) for m, b in sizes.items()])
-    windows = (
-        shingled.select("doc", "shingles", F.explode(layouts).alias("layout"))
-        .select("doc", "shingles", "layout", F.explode(F.expr("sequence(0, size(shingles) - 1, layout.size)")).alias("start"))
-        .select("doc", "start", "layout", F.expr("slice(shingles, start + 1, 2 * layout.size - 1)").alias("window"))
+    # All shingles are hashed once per band; a window's sample is the least hash in its stretch.
+    hashed = shingled.select("doc", "shingles", F.explode(F.sequence(F.lit(1), F.lit(most))).alias("band")).withColumn(
+        "hashes", F.transform("shingles", lambda h: F.xxhash64(h, F.col("band")))
     )
-    sampled = windows.select(
-        "doc", "start", "window", F.col("layout.size").alias("size"),
-        F.posexplode(F.expr("transform(sequence(1, layout.bands), b -> array_min(transform(window, h -> xxhash64(h, b))))")).alias("band", "sample"),
+    least = F.expr("transform(sequence(0, size(hashes) - 1, layout.size), s -> array_min(slice(hashes, s + 1, 2 * layout.size - 1)))")
+    sampled = (
+        hashed.select("*", F.explode(layouts).alias("layout"))
+        .where("band <= layout.bands")
+        .select("doc", "shingles", F.col("layout.size").alias("size"), (F.col("band") - 1).alias("band"), least.alias("samples"))
     )
     # The templates are a short list given by the caller, so they reach every task whole.
-    retrieved = sampled.join(F.broadcast(keys), ["size", "band", "sample"])
+    retrieved = (
+        sampled.join(F.broadcast(keys), ["size", "band"])
+        .where(F.array_contains("samples", F.col("sample")))
+        .select("doc", "license", "shingles", "wanted", "size", F.posexplode(F.expr("transform(samples, x -> x = sample)")).alias("number", "hit"))
+        .where("hit")
+        .select("doc", "license", "wanted", (F.col("number") * F.col("size")).alias("start"), F.expr("slice(shingles, number * size + 1, 2 * size - 1)").alias("window"))
+    )
     found = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
     return (
         retrieved.select("doc", "license", "start", found.alias("containment"))
