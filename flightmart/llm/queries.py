@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.llm.chat_perspectives import rotate_perspectives
 from flightmart.llm.exact_dedup import exact_duplicates
 from flightmart.llm.length_buckets import pack_by_length
 from flightmart.llm.license_scan import scan_licenses
 from flightmart.llm.near_dedup import near_duplicates
+from flightmart.llm.quality import score_quality, train_quality
 from flightmart.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from flightmart.llm.token_counts import count_tokens
 
@@ -50,3 +52,14 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and byte-level BPE tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score; a third of the ids is held out from training."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_quality(docs, train_quality(docs, labels.where(~held_out)))
+    return scores.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
