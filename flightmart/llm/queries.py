@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.chat_perspectives import rotate_perspectives
 from flightmart.llm.exact_dedup import exact_duplicates
+from flightmart.llm.language_model import score_texts
 from flightmart.llm.length_buckets import pack_by_length
 from flightmart.llm.license_scan import scan_licenses
 from flightmart.llm.near_dedup import near_duplicates
@@ -63,3 +64,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under models learned from six sevenths of the ids."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return score_texts(docs, ~held_out, ranks).withColumn("held_out", held_out)
