@@ -406,16 +406,18 @@ def stream_closed_days(spark, source_dir):
     """Flights per closed departure day from the flight table read as a stream in one pass."""
     apply_job_conf(spark)
     work = new_scratch_dir(spark, "stream-closed-days")
-    drain(W.stream_closed_days(read_stream(spark, source_dir, "flight")), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    windows = W.stream_closed_days(read_stream(spark, source_dir, "flight"))
+    drain(windows, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.schema(windows.schema).parquet(f"{work}/out")
 
 
 def stream_airport_hourly_departures(spark, source_dir):
     """Distinct departures per origin and closed hour from the flight stream."""
     apply_job_conf(spark)
     work = new_scratch_dir(spark, "stream-hourly")
-    drain(W.stream_airport_hourly_departures(read_stream(spark, source_dir, "flight")), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    windows = W.stream_airport_hourly_departures(read_stream(spark, source_dir, "flight"))
+    drain(windows, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.schema(windows.schema).parquet(f"{work}/out")
 
 
 def stream_weather_landing(spark, source_dir):

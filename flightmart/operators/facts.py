@@ -150,18 +150,15 @@ def finish_measures(measures: DataFrame) -> DataFrame:
     )
 
 
-def fact_booking_by_flight(booking: DataFrame, flights: DataFrame, prefilter: bool = False) -> DataFrame:
+def fact_booking_by_flight(booking: DataFrame, flights: DataFrame) -> DataFrame:
     """Booking measures of each flight in ``flights`` that has at least one booking row.
 
     ``flights`` are fact_flight rows of the window. Bookings are aggregated
     per flight before the join, which keeps the shuffle at one row per flight
-    and per task. With ``prefilter`` the bookings are first semi-joined to the
-    window's flights, worth it when those are few enough to broadcast.
+    and per task. Bookings of other flights are dropped first.
     """
     keys = flights.select("flight_id", "departure_date_key", "airline_key", "airline_id", "route_key")
-    rows = booking.select("flight_id", "seat", "price")
-    if prefilter:
-        rows = rows.join(F.broadcast(keys.select("flight_id")), "flight_id", "left_semi")
+    rows = booking.select("flight_id", "seat", "price").join(keys.select("flight_id"), "flight_id", "left_semi")
     measured = finish_measures(booking_measures(rows))
     return keys.join(measured, "flight_id").select(*BOOKING_COLUMNS)
 

@@ -9,6 +9,8 @@ whole history. The iteration counts are bounded by the network's diameter
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _nodes(fact_flight: DataFrame) -> DataFrame:
     return ends.distinct()
 
 
-def airport_network_components(fact_flight: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def airport_network_components(fact_flight: DataFrame) -> DataFrame:
     """Connected parts of the undirected route network; ``component_id`` is the smallest member.
 
     Min-label propagation: every airport takes the smallest label among
@@ -32,7 +34,7 @@ def airport_network_components(fact_flight: DataFrame, max_iterations: int = 100
     pairs = fact_flight.select(F.col("from_airport_id").alias("a"), F.col("to_airport_id").alias("b")).distinct()
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = _nodes(fact_flight).select("airport_id", F.col("airport_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offers = edges.join(labels.withColumnRenamed("airport_id", "a"), "a").groupBy(
             F.col("b").alias("airport_id")
         ).agg(F.min("label").alias("_offer"))
@@ -56,7 +58,6 @@ def airport_hub_rank(
     damping: float = 0.85,
     tolerance: float = 1e-4,
     check_every: int = 10,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """Flight-weighted random-walk score per airport, summing to 1.
 
@@ -81,7 +82,7 @@ def airport_hub_rank(
     base = (1.0 - damping) / n
     rank = nodes.select("airport_id", F.lit(base).alias("y")).checkpoint()
     done = 0
-    while done < max_iterations:
+    while True:
         previous = rank
         for _ in range(check_every):
             flow = edges.join(rank.withColumnRenamed("airport_id", "src"), "src").groupBy(
@@ -112,7 +113,7 @@ def busiest_origin(fact_flight: DataFrame) -> int | None:
     return None if row is None else row["from_airport_id"]
 
 
-def min_hops_from_hub(fact_flight: DataFrame, source: int | None = None, max_hops: int = 100000) -> DataFrame:
+def min_hops_from_hub(fact_flight: DataFrame, source: int | None = None) -> DataFrame:
     """Fewest flights from the busiest origin to every reachable airport, following direction.
 
     Breadth-first search by frontier: each step joins the newly reached
@@ -126,7 +127,7 @@ def min_hops_from_hub(fact_flight: DataFrame, source: int | None = None, max_hop
     edges = fact_flight.select(F.col("from_airport_id").alias("src"), F.col("to_airport_id").alias("airport_id")).distinct().checkpoint()
     reached = spark.range(1).select(F.lit(source).cast("bigint").alias("airport_id"), F.lit(0).alias("hops")).checkpoint()
     frontier = reached.select("airport_id")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = (
             edges.join(frontier.withColumnRenamed("airport_id", "src"), "src")
             .select("airport_id")

@@ -10,9 +10,7 @@ from pyspark.sql import SparkSession
 # Settings every flightmart job expects. Wall-clock timestamps are compared as
 # UTC, AQE re-plans joins at runtime (broadcast when a side turns out small,
 # split skewed partitions), and dynamic partition overwrite lets a load replace
-# only the date partitions it rebuilt. Partition folders are listed from the
-# driver up to a few hundred per table; beyond that a distributed listing
-# job pays for its own start-up.
+# only the date partitions it rebuilt.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,7 +18,6 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 
@@ -48,14 +45,16 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names shared storage there. Only when the session names none, as
-    in a bare local run, a private folder under the local temp directory is set.
+    A cluster must name shared storage there. Only a local session may name none;
+    then a private folder under the local temp directory is set.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="flightmart-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()

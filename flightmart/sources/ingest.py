@@ -18,7 +18,7 @@ from flightmart.sources.scan import read_source
 from flightmart.sources.schemas import SOURCE_TABLES, required_columns
 
 # Clock time of a weather reading: hour 00-23, minute and second 00-59.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def row_rules(table: str) -> list[tuple[str, Column]]:

@@ -11,13 +11,13 @@ from flightmart.sources.schemas import SOURCE_SCHEMAS
 def read_stream(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of source ``table`` from ``location``.
 
-    Files named ``<table>.parquet`` or ``<table>*.parquet`` in the folder are
-    read under the declared schema, as they arrive.
+    Like a batch read it takes ``<table>.parquet`` as a file or as a folder of
+    files; further ones such as ``<table>_2.parquet`` are read as they arrive.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+    return reader.parquet(f"{location}/{{{table}.parquet,{table}[-.0-9]*.parquet,{table}_[0-9]*.parquet}}")
 
 
 def event_time(col: str) -> F.Column:

@@ -31,9 +31,6 @@ from flightmart.warehouse.store import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehous
 
 DEFAULT_PIPELINE = "flightmart_closed_day"
 
-# Window flights up to this many are broadcast to pre-filter the booking scan;
-# larger windows aggregate all bookings per flight first and join afterwards.
-BOOKING_PREFILTER_LIMIT = 2_000_000
 
 COUNT_COLUMNS = [
     "rows_fact_flight",
@@ -94,27 +91,26 @@ def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> tuple[DataFra
         inserted = int(change["inserted"])
     else:
         inserted = batch.count()
-    merged = dims.upsert_dimension(name, stored, batch, inserted).drop("change_type").checkpoint(eager=True)
+    merged = dims.upsert_dimension(name, stored, batch).drop("change_type").checkpoint(eager=True)
     wh.replace(name, merged, materialise=False)
     return wh.read(name), inserted
 
 
-def add_routes(wh: Warehouse, flight: DataFrame, airport: DataFrame, end, start=None) -> DataFrame:
-    """Insert routes of flights departing in ``[start, end]`` not yet stored; stored routes never change.
+def add_routes(wh: Warehouse, flight: DataFrame, airport: DataFrame, end) -> DataFrame:
+    """Insert routes of flights departing up to ``end`` not yet stored; stored routes never change.
 
     New pairs are found on the two key columns first; only those are
     labelled and keyed after the stored maximum.
     """
     keys = ["from_airport_id", "to_airport_id"]
     stored = wh.read("dim_route") if wh.exists("dim_route") else None
-    pairs = dims.route_pairs(flight, end, start)
+    pairs = dims.route_pairs(flight, end)
     if stored is not None:
         pairs = pairs.join(stored.select(*keys), keys, "left_anti")
     fresh = dims.label_routes(pairs, airport).checkpoint(eager=True)
-    fresh_rows = fresh.count()
-    if stored is not None and fresh_rows == 0:
+    if stored is not None and fresh.isEmpty():
         return stored
-    keyed = assign_keys(stored, fresh, keys, "route_key", fresh_rows)
+    keyed = assign_keys(stored, fresh, keys, "route_key")
     wh.append("dim_route", keyed.select("route_key", *fresh.columns))
     return wh.read("dim_route")
 
@@ -173,19 +169,15 @@ def _load_flight_chain(
     """Dimensions, flights, booking measures and traffic of one window, in that order."""
     lo, hi, top = date_key_of(start), date_key_of(end), date_key_of(horizon)
     with _step("dimensions"):
-        new_airports = 0
         if merge_dimensions or not wh.exists("dim_airport"):
-            airport, new_airports = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
+            airport, _ = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
             airline, _ = merge_dimension(wh, "dim_airline", dims.dim_airline(sources.airline, airport))
             airplane, _ = merge_dimension(
                 wh, "dim_airplane", dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
             )
         else:
             airport, airline, airplane = wh.read("dim_airport"), wh.read("dim_airline"), wh.read("dim_airplane")
-        # Stored routes already hold every valid pair of earlier flights unless
-        # airports were added; then earlier flights may form new valid pairs.
-        history = new_airports > 0 or not wh.exists("dim_route") or (merge_dimensions and wh.read("dim_route").isEmpty())
-        route = add_routes(wh, sources.flight, airport, end, None if history else start)
+        route = add_routes(wh, sources.flight, airport, end)
 
     calendar = calendar_job.result()
     with _step("fact_flight"):
@@ -198,8 +190,7 @@ def _load_flight_chain(
     with _step("fact_booking_by_flight"):
         flights_now = wh.read("fact_flight")
         in_window = flights_now.where(F.col("departure_date_key").between(lo, hi))
-        prefilter = in_window.count() <= BOOKING_PREFILTER_LIMIT
-        batch = facts.fact_booking_by_flight(sources.booking, in_window, prefilter=prefilter)
+        batch = facts.fact_booking_by_flight(sources.booking, in_window)
         stored_bookings = wh.read("fact_booking_by_flight").where(F.col("departure_date_key").between(lo, hi))
         merged = upsert(stored_bookings, batch, ["flight_id"], facts.MEASURES).checkpoint(eager=True)
         changed, obs = _observed_count(merged, F.col("change_type").isin("inserted", "updated"))
@@ -207,12 +198,15 @@ def _load_flight_chain(
         rows_booking = _obs_value(obs)
 
     with _step("fact_daily_airport_traffic"):
-        bookings_now = wh.read("fact_booking_by_flight").where(F.col("departure_date_key") <= top)
+        # Some flights arrive on a day before their departure; their traffic is rebuilt as well.
+        earliest = in_window.agg(F.min("arrival_date_key")).first()[0] or lo
+        first_day = min(start, dt.datetime.strptime(str(earliest), "%Y%m%d").date())
+        since = date_key_of(first_day)
         legs = flights_now.where(
-            F.col("departure_date_key").between(lo, top) | F.col("arrival_date_key").between(lo, top)
+            F.col("departure_date_key").between(since, top) | F.col("arrival_date_key").between(since, top)
         )
-        new_traffic = facts.fact_daily_airport_traffic(legs, bookings_now, start, horizon)
-        rows_traffic = replace_traffic_range(wh, new_traffic, start, horizon)
+        new_traffic = facts.fact_daily_airport_traffic(legs, wh.read("fact_booking_by_flight"), first_day, horizon)
+        rows_traffic = replace_traffic_range(wh, new_traffic, first_day, horizon)
     return rows_flight, rows_booking, rows_traffic
 
 
@@ -385,8 +379,8 @@ def initial_load(
     try:
         counts = load_range(wh, sources, first, end)
     except Exception as exc:
-        _finish_run(wh, run, "FAILED", str(exc)[:1000])
-        _write_control(wh, last_status="FAILED", last_message=str(exc)[:1000])
+        _finish_run(wh, run, "FAILED", str(exc))
+        _write_control(wh, last_status="FAILED", last_message=str(exc))
         raise
     _finish_run(wh, run, "SUCCESS", f"loaded {first} to {end}", counts)
     _write_control(wh, last_loaded_date=end, closed_until_date=end, last_status="SUCCESS",
@@ -458,27 +452,26 @@ def _refresh(
     try:
         counts = load_range(wh, sources, start, end, merge_dimensions=merge_dimensions)
     except Exception as exc:
-        _finish_run(wh, run, "FAILED", str(exc)[:1000])
-        _write_control(wh, current=control, last_status="FAILED", last_message=str(exc)[:1000])
+        _finish_run(wh, run, "FAILED", str(exc))
+        _write_control(wh, current=control, last_status="FAILED", last_message=str(exc))
         raise
-    _finish_run(wh, run, "SUCCESS", f"loaded {start} to {end}", counts)
     if rebuild_status:
         rebuild_business_day_status(wh, sources, as_of, delay)
+    _finish_run(wh, run, "SUCCESS", f"loaded {start} to {end}", counts)
     _write_control(wh, current=control, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end,
                    last_status="SUCCESS", last_message=f"loaded {start} to {end}")
     return run_id, "SUCCESS"
 
 
-def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of, max_runs: int = 100000) -> DataFrame:
+def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
     """Refresh at one ``as_of`` until a run is skipped; returns the appended runs in order."""
     first = None
     _, last_source = _source_dates(sources)
-    for i in range(max_runs):
-        run_id, status = _refresh(wh, sources, as_of, merge_dimensions=i == 0, rebuild_status=False,
+    status = None
+    while status != "SKIPPED":
+        run_id, status = _refresh(wh, sources, as_of, merge_dimensions=first is None, rebuild_status=False,
                                   last_source=last_source)
         first = run_id if first is None else first
-        if status == "SKIPPED":
-            break
     return run_rows(wh, first)
 
 

@@ -44,6 +44,12 @@ def test_dense_index_is_dense_and_ordered(spark):
     assert [r.key for r in keyed] == list(range(1, 1001))
 
 
+def test_dense_index_keeps_every_wide_row(spark):
+    df = spark.range(150_000).select((F.col("id") * 7919 % 150_000).alias("k"), F.repeat(F.lit("label "), 40).alias("label"))
+    keyed = dense_index(df, ["k"], "key").where(F.col("key") == F.col("k") + 1)
+    assert keyed.agg(F.count_distinct("key"), F.count("label")).first() == (150_000, 150_000)
+
+
 def test_assign_keys_keeps_stored(spark):
     stored = spark.createDataFrame([(10, 1), (20, 2), (30, 3)], "id bigint, key int")
     batch = spark.createDataFrame([(5,), (20,), (40,), (30,)], "id bigint")

@@ -12,6 +12,7 @@ from flightmart.streaming.common import drain, drain_batches, read_stream
 from flightmart.streaming.windows import stream_airport_hourly_departures, stream_closed_days
 from flightmart.warehouse import jobs
 from flightmart.warehouse.store import Warehouse
+from flightmart import catalog
 from golden import AIRLINES, AIRPORTS, BOOKINGS, FLIGHTS, GEO, PLANES, TYPES, WEATHER, golden_sources, ts
 from sourcefiles import write_rows
 
@@ -112,3 +113,13 @@ def test_stream_refresh_equals_catch_up(spark, scratch):
     jobs.load_range(bulk, src, "2015-06-30", "2015-07-01")
     assert got == sorted(tuple(r) for r in RF.loaded_days(bulk).collect())
     assert wh.read("etl_control").first().last_loaded_date == dt.date(2015, 7, 1)
+
+
+def test_a_folder_table_streams_like_a_file_and_may_close_no_day(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/src/flight.parquet")
+    write_rows(f"{scratch}/src/flight.parquet", "flight", [_flight(1, "2015-06-01 08:00:00", "2015-06-01 09:00:00")], "part-0")
+    assert catalog.stream_closed_days(spark, f"{scratch}/src").count() == 0
+    write_rows(f"{scratch}/src/flight.parquet", "flight", [_flight(2, "2015-06-03 08:00:00", "2015-06-03 09:00:00")], "part-1")
+    assert [r.flights for r in catalog.stream_closed_days(spark, f"{scratch}/src").collect()] == [1]
