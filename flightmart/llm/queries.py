@@ -16,6 +16,7 @@ from flightmart.llm.near_dedup import near_duplicates
 from flightmart.llm.quality import score_quality, train_quality
 from flightmart.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from flightmart.llm.token_counts import count_tokens
+from flightmart.llm.vector_dedup import similar_vectors
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +73,8 @@ def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return score_texts(docs, ~held_out, ranks).withColumn("held_out", held_out)
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vector, its near copies of the same label and whether it is the one to keep."""
+    return similar_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
