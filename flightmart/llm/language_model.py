@@ -23,13 +23,13 @@ from flightmart.llm.word_hashes import hash_words, text_buffers, text_runs
 # Subword ids are those of the first ranks of the tokenizer's vocabulary; then come a text's end and its begin.
 RANKS = 384
 END, BEGIN = RANKS, RANKS + 1
-WINDOW, CONTEXT = 64, 12
-WIDTH, INNER = 24, 64
+WINDOW, CONTEXT = 64, 16
+WIDTH, INNER = 32, 64
 TRAINING_DOCUMENTS = 3000
-STEPS = 3500
+STEPS = 4000
 # Words common enough to be known to every task, at most; the others' counts are joined.
 COMMON_WORDS = 65_536
-COUNT_SHARE = 0.35
+COUNT_SHARE = 0.3
 END_HASH = -1
 
 
