@@ -1,12 +1,14 @@
 """Log-probabilities of texts under a small causal self-attention model and corpus-wide word counts.
 
-A word's probability mixes its share of all training words with what the attention model
-gives its subword ids, so frequent words profit from the counts and unseen ones from their parts.
+A word's probability mixes what the attention model gives its subword ids with the word's
+discounted share of all training words, so frequent words profit from the counts and unseen ones from their parts.
 """
 
 from __future__ import annotations
 
 import base64
+import pickle
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,86 +23,136 @@ from flightmart.llm.token_counts import PATTERN
 from flightmart.llm.word_hashes import hash_words, text_buffers, text_runs
 
 # Subword ids are those of the first ranks of the tokenizer's vocabulary; then come a text's end and its begin.
-RANKS = 384
+RANKS = 1023
 END, BEGIN = RANKS, RANKS + 1
-WINDOW, CONTEXT = 64, 16
-WIDTH, INNER = 32, 64
+# An id's probability is that of its group of neighbouring ranks times its own within the group.
+GROUP = 32
+WINDOW, CONTEXT = 32, 8
+WIDTH, INNER = 24, 48
 TRAINING_DOCUMENTS = 3000
 STEPS = 4000
 # Words common enough to be known to every task, at most; the others' counts are joined.
-COMMON_WORDS = 65_536
-COUNT_SHARE = 0.3
+COMMON_WORDS = 131_072
+# What the attention model's probabilities weigh at least, and what each common word's count yields to them besides.
+MODEL_SHARE, DISCOUNT = 0.8, 0.75
 END_HASH = -1
+# Windows scored at once (few, so that their states stay in the processor's cache), and words remembered by a task.
+BATCH, REMEMBERED_WORDS = 32, 500_000
+
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+_END_BYTES = np.int16(END).tobytes()
+_PAST = np.tri(WINDOW, dtype=np.float32)
+
+
+class _Subwords(dict):
+    """Ids of each word met so far, as bytes; the tokenizer is cut to its first ranks."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f) if int(rank) < RANKS}
+        self.starts = np.zeros(RANKS + 2, dtype=bool)
+        self.starts[[rank for piece, rank in ranks.items() if piece[:1] == b" "] + [END]] = True
+        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids = array("h", self.encoding.encode_ordinary(" " + word.decode())).tobytes()
+        return ids
 
 
 @lru_cache(maxsize=1)
-def _subwords(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer cut to its first ranks, and which ids begin a word."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f) if int(rank) < RANKS}
-    starts = np.zeros(RANKS + 2, dtype=bool)
-    starts[[rank for piece, rank in ranks.items() if piece[:1] == b" "] + [END]] = True
-    return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), starts
+def _subwords(path: str) -> _Subwords:
+    return _Subwords(path)
 
 
 def subword_ids(path: str, text: str) -> np.ndarray:
     """Ids of the lower-cased words, each with a blank before it, and the end."""
-    words = b" ".join([b"", *text.encode().translate(_LOWER).split()]).decode()
-    return np.array([*_subwords(path)[0].encode_ordinary(words), END], dtype=np.int64)
-
-
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+    words = text.encode().translate(_LOWER).split()
+    return np.frombuffer(b"".join([*map(_subwords(path).__getitem__, words), _END_BYTES]), dtype=np.int16)
 
 
 def new_weights(seed: int = 3) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
+    groups = (RANKS + 1) // GROUP
     shapes = {"embed": (RANKS + 2, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH)}
-    shapes |= {"up": (WIDTH, INNER), "down": (INNER, WIDTH), "out": (WIDTH, RANKS + 1), "bias": (RANKS + 1,)}
-    return {k: rng.normal(0, 0.5 if k == "embed" else 0.15, s).astype(np.float32) * (k != "bias") for k, s in shapes.items()}
-
-
-def forward(w: dict[str, np.ndarray], tokens: np.ndarray) -> dict[str, np.ndarray]:
-    """Hidden states of a batch of windows; each position sees itself and those before it."""
-    x = w["embed"][tokens] + w["place"]
-    flat = x.reshape(-1, WIDTH)
-    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in "qkv")
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK
-    a = np.exp(a - a.max(axis=-1, keepdims=True))
-    a /= a.sum(axis=-1, keepdims=True)
-    h = x + a @ v
-    inner = np.maximum(h.reshape(-1, WIDTH) @ w["up"], 0)
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": h, "inner": inner.reshape(*x.shape[:2], INNER), "top": h + (inner @ w["down"]).reshape(x.shape)}
+    shapes |= {"up": (WIDTH, INNER), "down": (INNER, WIDTH), "group": (WIDTH, groups), "group_bias": (groups,)}
+    shapes |= {"out": (groups, WIDTH, GROUP), "out_bias": (groups, GROUP)}
+    return {k: rng.normal(0, 0.5 if k == "embed" else 0.15, s).astype(np.float32) * ("bias" not in k) for k, s in shapes.items()}
+
+
+def attend(w: dict[str, np.ndarray], tokens: np.ndarray) -> dict[str, np.ndarray]:
+    """States of a batch of windows after attention; each position sees itself and those before it."""
+    x = w["embed"][tokens]
+    x += w["place"]
+    projected = x.reshape(-1, WIDTH) @ np.concatenate([w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"]], axis=1)
+    q, k, v = np.split(projected.reshape(*tokens.shape, 3 * WIDTH), 3, axis=2)
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(a, out=a)
+    a *= _PAST
+    total = a.sum(axis=-1, keepdims=True)
+    h = a @ v
+    h /= total
+    h += x
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "total": total, "h": h}
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
+def _groups(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group of ids among the targets and the rows whose target is in it."""
+    group = (targets // GROUP).astype(np.int16)
+    order = np.argsort(group, kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=(RANKS + 1) // GROUP))
+    for i, end in enumerate(ends):
+        rows = order[ends[i - 1] if i else 0 : end]
+        if len(rows):
+            yield i, rows
 
 
 def gradients(w: dict[str, np.ndarray], tokens: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss of predicting ``targets`` and its gradient."""
-    f = forward(w, tokens)
+    f = attend(w, tokens)
 
     def flat(m: np.ndarray) -> np.ndarray:
         return m.reshape(-1, m.shape[-1])
 
-    p = flat(f["top"]) @ w["out"] + w["bias"]
-    p = np.exp(p - p.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
-    rows = np.arange(len(p))
-    loss = -float(np.log(p[rows, targets.ravel()] + 1e-30).mean())
-    p[rows, targets.ravel()] -= 1
-    p /= len(p)
-    g = {"out": flat(f["top"]).T @ p, "bias": p.sum(axis=0)}
-    top = (p @ w["out"].T).reshape(f["top"].shape)
-    inner = top @ w["down"].T * (f["inner"] > 0)
-    g |= {"down": flat(f["inner"]).T @ flat(top), "up": flat(f["h"]).T @ flat(inner)}
-    h = top + inner @ w["up"].T
-    a = h @ f["v"].transpose(0, 2, 1)
-    a = f["a"] * (a - (a * f["a"]).sum(axis=-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    parts = {"q": a @ f["k"], "k": a.transpose(0, 2, 1) @ f["q"], "v": f["a"].transpose(0, 2, 1) @ h}
+    targets, hidden = targets.ravel(), flat(f["h"])
+    n = len(targets)
+    inner = np.maximum(hidden @ w["up"], 0)
+    top = hidden + inner @ w["down"]
+    p = _softmax(top @ w["group"] + w["group_bias"])
+    rows = np.arange(n)
+    loss = -np.log(p[rows, targets // GROUP] + 1e-30).sum()
+    p[rows, targets // GROUP] -= 1
+    p /= n
+    g = {"group": top.T @ p, "group_bias": p.sum(axis=0), "out": np.zeros_like(w["out"]), "out_bias": np.zeros_like(w["out_bias"])}
+    up = p @ w["group"].T
+    for i, at in _groups(targets):
+        p = _softmax(top[at] @ w["out"][i] + w["out_bias"][i])
+        own = np.arange(len(at)), targets[at] % GROUP
+        loss -= np.log(p[own] + 1e-30).sum()
+        p[own] -= 1
+        p /= n
+        g["out"][i], g["out_bias"][i] = top[at].T @ p, p.sum(axis=0)
+        up[at] += p @ w["out"][i].T
+    below = up @ w["down"].T * (inner > 0)
+    g |= {"down": inner.T @ up, "up": hidden.T @ below}
+    h = (up + below @ w["up"].T).reshape(f["h"].shape)
+    share, a = f["a"] / f["total"], h @ f["v"].transpose(0, 2, 1)
+    a = share * (a - (a * share).sum(axis=-1, keepdims=True))
+    parts = {"q": a @ f["k"] * np.float32(WIDTH**-0.5), "k": a.transpose(0, 2, 1) @ f["q"], "v": share.transpose(0, 2, 1) @ h}
     x = h + sum(part @ w[name].T for name, part in parts.items())
     g |= {name: flat(f["x"]).T @ flat(part) for name, part in parts.items()}
     g["place"] = x.sum(axis=0)
     g["embed"] = np.zeros_like(w["embed"])
     np.add.at(g["embed"], tokens.ravel(), flat(x))
-    return loss, g
+    return float(loss) / n, g
 
 
 def train(texts: list[np.ndarray], steps: int = STEPS, seed: int = 5) -> dict[str, np.ndarray]:
@@ -108,7 +160,7 @@ def train(texts: list[np.ndarray], steps: int = STEPS, seed: int = 5) -> dict[st
     w, rng = new_weights(), np.random.default_rng(seed)
     if not texts:
         return w
-    stream = np.concatenate([np.r_[BEGIN, t] for t in texts] + [np.full(WINDOW + 1, BEGIN)])
+    stream = np.concatenate([np.r_[np.int16(BEGIN), t] for t in texts] + [np.full(WINDOW + 1, BEGIN, dtype=np.int16)])
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
         at = rng.integers(0, max(1, len(stream) - WINDOW - 1), 32)[:, None] + np.arange(WINDOW + 1)
@@ -122,29 +174,47 @@ def train(texts: list[np.ndarray], steps: int = STEPS, seed: int = 5) -> dict[st
     return w
 
 
-def token_log_probabilities(w: dict[str, np.ndarray], ids: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each id of one text, given up to a window of ids before it.
+def token_log_probabilities(w: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+    """Natural log-probability of each id of the texts, end to end, given up to a window of its text's ids before it.
 
     Windows overlap by ``CONTEXT`` ids, which a later window only reads; so each id is scored once.
     """
     step = WINDOW - CONTEXT
-    count = 1 + max(0, -(-(len(ids) - WINDOW) // step))
-    at = np.arange(count)[:, None] * step + np.arange(WINDOW)
-    given = np.full(count * step + WINDOW, BEGIN)
-    given[1 : len(ids)] = ids[:-1]
-    scored = at < len(ids)
-    scored[1:, :CONTEXT] = False
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    ids = np.concatenate(texts)
+    given = np.concatenate([[BEGIN], ids[:-1], np.full(WINDOW, BEGIN)]).astype(np.int16)
+    given[ends[:-1]] = BEGIN
+    windows = 1 + np.maximum(0, -(-(sizes - WINDOW) // step))
+    text = np.repeat(np.arange(len(texts)), windows)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = (ends - sizes)[text] + place * step
     out = np.empty(len(ids), dtype=np.float32)
-    for a in range(0, count, 64):
-        own = scored[a : a + 64]
-        logits = forward(w, given[at[a : a + 64]])["top"][own] @ w["out"] + w["bias"]
-        where = at[a : a + 64][own]
-        chosen = logits[np.arange(len(where)), ids[where]]
-        np.exp(logits, out=logits)
-        out[where] = chosen - np.log(logits.sum(axis=1))
+    for a in range(0, len(start), 16 * BATCH):
+        states, places = [], []
+        for b in range(a, min(a + 16 * BATCH, len(start)), BATCH):
+            at = start[b : b + BATCH, None] + np.arange(WINDOW)
+            scored = at < ends[text[b : b + BATCH], None]
+            scored[place[b : b + BATCH] > 0, :CONTEXT] = False
+            h = attend(w, given[at])["h"][scored]
+            inner = h @ w["up"]
+            h += np.maximum(inner, 0, out=inner) @ w["down"]
+            states.append(h)
+            places.append(at[scored])
+        top, at = np.concatenate(states), np.concatenate(places)
+        out[at] = _chosen(top @ w["group"] + w["group_bias"], ids[at] // GROUP)
+        for i, rows in _groups(ids[at]):
+            out[at[rows]] += _chosen(top[rows] @ w["out"][i] + w["out_bias"][i], ids[at[rows]] % GROUP)
     return out
 
 
+def _chosen(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log-probability of one column of each row."""
+    chosen = logits[np.arange(len(column)), column]
+    np.exp(logits, out=logits)
+    return chosen - np.log(logits.sum(axis=1))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_buffers(batch.column(0))
@@ -175,28 +245,34 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     known, known_n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     sample = learned.orderBy(F.xxhash64("id"), "id").select("id").limit(TRAINING_DOCUMENTS)
-    rows = given.join(F.broadcast(sample), "id").select("id", "text").orderBy("id").collect()
-    weights = train([subword_ids(subwords_path, r.text or "") for r in rows])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = train([subword_ids(subwords_path, text or "") for batch in batches for text in batch.column(1).to_pylist()])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(weights)])], names=["weights"])
+
+    # One task trains, as its numpy keeps to the cores it was given.
+    chosen = given.join(F.broadcast(sample), "id").select("id", "text").repartition(1).sortWithinPartitions("id")
+    models = chosen.mapInArrow(fitted, "weights binary").collect()
+    weights = pickle.loads(models[0]["weights"]) if models else new_weights()
     base = float(np.log10(total + distinct + 1.0))
+    model_share = 1 - (1 - MODEL_SHARE) * float(np.maximum(known_n - DISCOUNT, 0).sum()) / max(total, 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = _subwords(subwords_path)[1]
+        starts = _subwords(subwords_path).starts
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
             texts = batch.column(1)
             for a, b in text_runs(offsets):
                 hashes, at = hash_words(data, offsets[a : b + 1])
-                out = []
-                for i in range(a, b):
-                    ids = subword_ids(subwords_path, texts[i].as_py() or "")
-                    parts = np.add.reduceat(token_log_probabilities(weights, ids).astype(np.float64), np.flatnonzero(starts[ids]))
-                    words = np.r_[hashes[at[i - a] : at[i - a + 1]].view(np.int64), END_HASH]
-                    place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                    n = np.where(known[place] == words, known_n[place], 0) if len(known) else np.zeros(len(words))
-                    mixed = (COUNT_SHARE * n / max(total, 1)) + (1 - COUNT_SHARE) * np.exp(np.maximum(parts, -600))
-                    rare, times = np.unique(words[n == 0], return_counts=True)
-                    out.append((len(words), int((n > 0).sum()), float(np.log10(n[n > 0] + 1).sum()), float(np.log10(mixed).sum()), rare, times))
-                columns = list(zip(*out, strict=True))
+                words = np.insert(hashes.view(np.int64), at[1:], END_HASH)
+                first = at[:-1] + np.arange(b - a)
+                ids = [subword_ids(subwords_path, text or "") for text in texts.slice(a, b - a).to_pylist()]
+                parts = np.add.reduceat(token_log_probabilities(weights, ids).astype(np.float64), np.flatnonzero(starts[np.concatenate(ids)]))
+                place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+                n = np.where(known[place] == words, known_n[place], 0) if len(known) else np.zeros(len(words))
+                mixed = np.log10((1 - MODEL_SHARE) * np.maximum(n - DISCOUNT, 0) / max(total, 1) + model_share * np.exp(np.maximum(parts, -600)))
+                rare = [np.unique(w[c == 0], return_counts=True) for w, c in zip(np.split(words, first[1:]), np.split(n, first[1:]), strict=True)]
+                columns = [np.diff(at) + 1, *(np.add.reduceat(c, first) for c in ((n > 0).astype(np.int64), np.log10(n + 1), mixed)), *zip(*rare, strict=True)]
                 ends = pa.array(np.cumsum([0, *map(len, columns[4])]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), *(pa.array(c) for c in columns[:4])]

@@ -26,6 +26,25 @@ def test_gradients_equal_differences():
         assert (values[0] - values[1]) / 2e-5 == pytest.approx(g[name][index], abs=1e-6), name
 
 
+def test_each_id_is_scored_once_in_its_window():
+    rng, w, texts = np.random.default_rng(2), lm.new_weights(), []
+    for size in (1, 5, lm.WINDOW, lm.WINDOW + 1, 3 * lm.WINDOW):
+        texts.append(np.append(rng.integers(0, lm.RANKS, size - 1), lm.END).astype(np.int16))
+    got = np.split(lm.token_log_probabilities(w, texts), np.cumsum([len(t) for t in texts])[:-1])
+    step = lm.WINDOW - lm.CONTEXT
+    for ids, scores in zip(texts, got, strict=True):
+        for i in range(len(ids)):
+            start = 0 if i < lm.WINDOW else (i - lm.CONTEXT) // step * step
+            window = np.full((1, lm.WINDOW), lm.BEGIN)
+            given = np.r_[lm.BEGIN, ids[:-1]][start : start + lm.WINDOW]
+            window[0, : len(given)] = given
+            h = lm.attend(w, window)["h"][0, i - start]
+            top = h + np.maximum(h @ w["up"], 0) @ w["down"]
+            group, own = top @ w["group"], top @ w["out"][ids[i] // lm.GROUP]
+            expected = group[ids[i] // lm.GROUP] - np.log(np.exp(group).sum()) + own[ids[i] % lm.GROUP] - np.log(np.exp(own).sum())
+            assert scores[i] == pytest.approx(expected, abs=1e-4)
+
+
 def test_scores(spark, data_dir, docs):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").collect()] + [(10**6, None), (10**6 + 1, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
