@@ -88,6 +88,11 @@ def dim_airplane(spark, source_dir):
     return full_load(spark, source_dir).read("dim_airplane")
 
 
+def dim_date(spark, source_dir):
+    """Calendar from the first departure date through the last departure or arrival date."""
+    return full_load(spark, source_dir).read("dim_date")
+
+
 def dim_route(spark, source_dir):
     """Directed routes flown up to the latest departure date, labelled at both ends."""
     return full_load(spark, source_dir).read("dim_route")
@@ -226,6 +231,11 @@ def airline_hub_share(spark, source_dir):
     return A.airline_hub_share(full_load(spark, source_dir).read("fact_flight"))
 
 
+def airline_route_network_share(spark, source_dir):
+    """Which carriers dominate each route flown."""
+    return A.airline_route_network_share(full_load(spark, source_dir).read("fact_flight"))
+
+
 def overnight_flight_share(spark, source_dir):
     return A.overnight_flight_share(full_load(spark, source_dir).read("fact_flight"))
 

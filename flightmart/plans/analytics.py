@@ -171,6 +171,23 @@ def airline_hub_share(fact_flight: DataFrame) -> DataFrame:
     )
 
 
+def airline_route_network_share(fact_flight: DataFrame) -> DataFrame:
+    """Each airline's share of the flights on every directed route; equally busy airlines share a rank."""
+    carriers = fact_flight.groupBy("from_airport_id", "to_airport_id", "airline_id").agg(F.count(F.lit(1)).alias("flights"))
+    route = Window.partitionBy("from_airport_id", "to_airport_id")
+    return carriers.withColumns(
+        {"route_flights": F.sum("flights").over(route), "airline_rank": F.rank().over(route.orderBy(F.col("flights").desc()))}
+    ).select(
+        "from_airport_id",
+        "to_airport_id",
+        "airline_id",
+        "flights",
+        "route_flights",
+        half_up_pct(F.col("flights"), F.col("route_flights")).cast("double").alias("share_pct"),
+        "airline_rank",
+    )
+
+
 def overnight_flight_share(fact_flight: DataFrame) -> DataFrame:
     """Per departure date: flights and those arriving on a later calendar day."""
     daily = fact_flight.groupBy(key_to_date(F.col("departure_date_key")).alias("departure_date")).agg(
