@@ -9,8 +9,6 @@ metrics of the two writes, so each table is scanned once per write.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +63,3 @@ def ingest_sources(spark: SparkSession, location: str, landing: str, fmt: str =
     counts = [ingest_table(frames[t], t, landing.rstrip("/")) for t in SOURCE_TABLES]
     schema = "source_table string, rows_read bigint, rows_accepted bigint, rows_rejected bigint"
     return spark.createDataFrame(counts, schema)
-
-
-def combined_rule(table: str) -> Column:
-    """True for rows that meet every rule of ``table``."""
-    return reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(False)) for _, c in row_rules(table)], F.lit(True))

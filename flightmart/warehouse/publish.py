@@ -53,7 +53,7 @@ def publish_reports(wh: Warehouse, path: str | None = None) -> DataFrame:
             continue
         target = f"{path.rstrip('/')}/{name}"
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("n")).coalesce(1).write.mode("overwrite").parquet(target)
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
         spark.read.parquet(target).createOrReplaceTempView(name)
         counts.append((name, int(obs.get["n"])))
     return spark.createDataFrame(counts, "report_name string, rows_written bigint")
