@@ -40,3 +40,24 @@ def test_notices_are_found_anywhere(docs):
     assert expected <= got
     assert {d for d, _ in got} == {d for d, _ in expected}
     assert scan_licenses(docs([])).count() == 0
+
+
+def test_short_notices_are_exact_word_sequences(docs):
+    texts = ["All rights reserved.", "(c) Ana.\nALL  RIGHTS\nreserved", "all rights are reserved", "overall rights reserved", "small rights reserved all rights reserved now"]
+    got = {(r.doc_id, r.license, r.containment, r.first_word) for r in scan_licenses(docs(texts)).collect()}
+    assert got == {(i, "All rights reserved", 1.0, at) for i, at in ((0, 0), (1, 2), (4, 3))}
+    assert [r.license for r in scan_licenses(docs(["so: be it"]), {"x": ["Be it"]}).collect()] == ["x"]
+
+
+def test_licences_of_one_family_are_told_apart(docs):
+    lesser = "under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    conditions = "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    texts = {
+        lesser.format("Lesser"): "LGPL",
+        lesser.format(""): "GPL",
+        conditions + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": "BSD-2-Clause",
+        conditions + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+        " derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": "BSD-3-Clause",
+    } | {notice: name for name, notices in NOTICES.items() for notice in notices}
+    got = {(r.doc_id, r.license) for r in scan_licenses(docs(list(texts))).collect()}
+    assert got == set(enumerate(texts.values()))
