@@ -33,7 +33,7 @@ TRAINING_DOCUMENTS = 3000
 STEPS = 4000
 # Words common enough to be known to every task, at most; the others' counts are joined.
 COMMON_WORDS = 131_072
-# What the attention model's probabilities weigh at least, and what each common word's count yields to them besides.
+# What the attention model's probabilities weigh at least, and what each word's count yields to them besides.
 MODEL_SHARE, DISCOUNT = 0.8, 0.75
 END_HASH = -1
 # Windows scored at once (few, so that their states stay in the processor's cache), and words remembered by a task.
@@ -233,15 +233,16 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     training), ``train_tokens``, ``base_score`` (add-one word model) and ``score``.
 
     Word counts cover all training rows. Only the attention weights are fitted on at most
-    ``TRAINING_DOCUMENTS`` of them. Null texts count as empty: just an end. Ids must be
-    unique; rows with a null id are scored together. An empty table gives no rows.
+    ``TRAINING_DOCUMENTS`` of them. Null texts count as empty: just an end. Training
+    rows need unique ids. An empty table gives no rows.
     """
     use_text_batches(docs.sparkSession)
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = given.where("training")
     counts = learned.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stage(counts, "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    discounted = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0))
+    total, distinct, kept = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", F.lit(1), discounted))).first()
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     known, known_n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     sample = learned.orderBy(F.xxhash64("id"), "id").select("id").limit(TRAINING_DOCUMENTS)
@@ -255,7 +256,7 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     models = chosen.mapInArrow(fitted, "weights binary").collect()
     weights = pickle.loads(models[0]["weights"]) if models else new_weights()
     base = float(np.log10(total + distinct + 1.0))
-    model_share = 1 - (1 - MODEL_SHARE) * float(np.maximum(known_n - DISCOUNT, 0).sum()) / max(total, 1)
+    model_share = 1 - (1 - MODEL_SHARE) * kept / max(total, 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = _subwords(subwords_path).starts
@@ -268,28 +269,39 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
                 first = at[:-1] + np.arange(b - a)
                 ids = [subword_ids(subwords_path, text or "") for text in texts.slice(a, b - a).to_pylist()]
                 parts = np.add.reduceat(token_log_probabilities(weights, ids).astype(np.float64), np.flatnonzero(starts[np.concatenate(ids)]))
+                parts = np.maximum(parts, -600)
                 place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 n = np.where(known[place] == words, known_n[place], 0) if len(known) else np.zeros(len(words))
-                mixed = np.log10((1 - MODEL_SHARE) * np.maximum(n - DISCOUNT, 0) / max(total, 1) + model_share * np.exp(np.maximum(parts, -600)))
-                rare = [np.unique(w[c == 0], return_counts=True) for w, c in zip(np.split(words, first[1:]), np.split(n, first[1:]), strict=True)]
-                columns = [np.diff(at) + 1, *(np.add.reduceat(c, first) for c in ((n > 0).astype(np.int64), np.log10(n + 1), mixed)), *zip(*rare, strict=True)]
-                ends = pa.array(np.cumsum([0, *map(len, columns[4])]).astype(np.int32))
+                mixed = np.log10((1 - MODEL_SHARE) * np.maximum(n - DISCOUNT, 0) / max(total, 1) + model_share * np.exp(parts))
+                rare = n == 0
+                columns = [np.diff(at) + 1, *(np.add.reduceat(c, first) for c in ((~rare).astype(np.int64), np.log10(n + 1), np.where(rare, 0, mixed)))]
+                ends = pa.array(np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int64), first))].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), *(pa.array(c) for c in columns[:4])]
-                    + [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c).astype(np.int64))) for c in columns[4:]],
-                    names=["id", "n_tokens", "n_common", "common_log", "score", "rare", "times"],
+                    [batch.column(0).slice(a, b - a), *(pa.array(c) for c in columns)]
+                    + [pa.ListArray.from_arrays(ends, pa.array(c[rare])) for c in (words, parts)],
+                    names=["id", "n_tokens", "n_common", "common_log", "common_score", "rare", "parts"],
                 )
 
-    schema = "id long, n_tokens long, n_common long, common_log double, score double, rare array<long>, times array<long>"
-    texts = stage(given.select("id", "text").mapInArrow(scored, schema), "text-scores")
-    rare = texts.select("id", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("id", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
-    met = rare.join(counts, "word").groupBy("id").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log"))
+    schema = "id long, n_tokens long, n_common long, common_log double, common_score double, rare array<long>, parts array<double>"
+    # Rows are numbered, as ids may be null.
+    texts = stage(given.select("id", "text").mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = texts.select("row", F.explode(F.arrays_zip("rare", "parts")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.parts").alias("part"))
+    share = F.coalesce(discounted, F.lit(0.0)) * ((1 - MODEL_SHARE) / max(total, 1))
+    met = (
+        rare.join(counts, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.count("n").alias("n_rare"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"),
+            F.sum(F.log10(share + model_share * F.exp("part"))).alias("rare_score"),
+        )
+    )
     zero = F.lit(0)
-    return texts.join(met, "id", "left").select(
+    return texts.join(met, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", zero)).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * F.lit(base)).alias("base_score"),
-        "score",
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -59,3 +59,14 @@ def test_scores(spark, data_dir, docs):
     held = [r for r in got.values() if r.doc_id % 5 == 0]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert lm.score_texts(docs([]), F.lit(True), PATH).count() == 0
+
+
+def test_rare_words_count_like_common_ones(docs, monkeypatch):
+    df = docs(["the bird flew over the hill", "the river ran by the hill", "a bird by a stream", None]).unionByName(docs(["hill hill fox"]).selectExpr("null doc_id", "text"))
+    scores = []
+    for common in (lm.COMMON_WORDS, 2):
+        monkeypatch.setattr(lm, "COMMON_WORDS", common)
+        scores.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in lm.score_texts(df, F.col("doc_id") < 2, PATH).collect()})
+    assert scores[0].keys() == scores[1].keys() == {0, 1, 2, 3, None}
+    for i, expected in scores[0].items():
+        assert scores[1][i] == pytest.approx(expected, rel=1e-6), i
