@@ -7,6 +7,7 @@ discounted share of all training words, so frequent words profit from the counts
 from __future__ import annotations
 
 import base64
+import math
 import pickle
 from array import array
 from collections.abc import Iterator
@@ -29,8 +30,10 @@ END, BEGIN = RANKS, RANKS + 1
 GROUP = 32
 WINDOW, CONTEXT = 32, 8
 WIDTH, INNER = 24, 48
-TRAINING_DOCUMENTS = 3000
-STEPS = 4000
+# Training tasks hold about so many words each and average their weights after each round.
+TASK_WORDS, ROUNDS = 2_000_000, 4
+# Steps of a task over all rounds, at least; a small corpus is read several times for them.
+LEAST_STEPS = 4000
 # Words common enough to be known to every task, at most; the others' counts are joined.
 COMMON_WORDS = 131_072
 # What the attention model's probabilities weigh at least, and what each word's count yields to them besides.
@@ -155,18 +158,29 @@ def gradients(w: dict[str, np.ndarray], tokens: np.ndarray, targets: np.ndarray)
     return float(loss) / n, g
 
 
-def train(texts: list[np.ndarray], steps: int = STEPS, seed: int = 5) -> dict[str, np.ndarray]:
-    """Fit the attention model with Adam on random windows of subword ids."""
-    w, rng = new_weights(), np.random.default_rng(seed)
-    if not texts:
-        return w
+def _batches(stream: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Windows in random order, 32 at a time; each pass over the stream predicts every id once."""
+    first = 0
+    while True:
+        starts = rng.permutation(np.arange(first, len(stream) - WINDOW, WINDOW))
+        for i in range(0, len(starts), 32):
+            yield stream[starts[i : i + 32, None] + np.arange(WINDOW + 1)]
+        first = int(rng.integers(0, min(WINDOW, len(stream) - WINDOW)))
+
+
+def train(w: dict[str, np.ndarray], texts: list[np.ndarray], least_steps: int, done: float = 0.0, share: float = 1.0, seed: int = 5) -> dict[str, np.ndarray]:
+    """Improve the attention model with Adam on all windows of the texts, once or until ``least_steps`` are made.
+
+    ``done`` is how much of the whole training came before, and ``share`` how much this call is.
+    """
+    rng = np.random.default_rng(seed)
     stream = np.concatenate([np.r_[np.int16(BEGIN), t] for t in texts] + [np.full(WINDOW + 1, BEGIN, dtype=np.int16)])
+    steps = max(least_steps, -(-(len(stream) - WINDOW) // (32 * WINDOW)))
+    w = dict(w)
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        at = rng.integers(0, max(1, len(stream) - WINDOW - 1), 32)[:, None] + np.arange(WINDOW + 1)
-        part = stream[at]
+    for step, part in zip(range(1, steps + 1), _batches(stream, rng)):
         _, g = gradients(w, part[:, :-1], np.minimum(part[:, 1:], END))
-        rate = 0.006 * min(1, step / 50) * (1 - 0.95 * step / steps)
+        rate = 0.006 * min(1, step / 50) * (1 - 0.95 * (done + share * step / steps))
         for k in w:
             first[k] += 0.1 * (g[k] - first[k])
             second[k] += 0.01 * (g[k] ** 2 - second[k])
@@ -174,6 +188,50 @@ def train(texts: list[np.ndarray], steps: int = STEPS, seed: int = 5) -> dict[st
     return w
 
 
+def _average(models: list[tuple[bytes, int]]) -> tuple[dict[str, np.ndarray], int]:
+    """Mean of pickled weights, by how many ids each was trained on."""
+    total, size = {}, sum(n for _, n in models)
+    for model, n in models:
+        for k, v in pickle.loads(model).items():
+            total[k] = total.get(k, 0) + v * np.float32(n / size)
+    return total, size
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    models = [(r["weights"], r["size"]) for batch in batches for r in batch.to_pylist()]
+    if models:
+        weights, size = _average(models)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(weights)]), pa.array([size])], names=["weights", "size"])
+
+
+def fit(texts: DataFrame, words: int, subwords_path: str) -> dict[str, np.ndarray]:
+    """Weights of the attention model after training on every row of ``texts`` (one column) in parallel tasks.
+
+    ``words`` is about how many words the texts hold. Tasks and steps grow with it.
+    """
+    weights, tasks = new_weights(), -(-words // TASK_WORDS)
+    if not words:
+        return weights
+    rounds = ROUNDS if tasks > 1 else 1
+    least_steps = LEAST_STEPS // rounds
+    text = texts.columns[0]
+    for i in range(rounds):
+
+        def fitted(batches: Iterator[pa.RecordBatch], weights=weights, done=i / rounds) -> Iterator[pa.RecordBatch]:
+            ids = [subword_ids(subwords_path, text or "") for batch in batches for text in batch.column(0).to_pylist()]
+            if ids:
+                trained = train(weights, ids, least_steps, done, 1 / rounds)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(trained)]), pa.array([sum(map(len, ids))])], names=["weights", "size"])
+
+        part = texts.where(F.pmod(F.xxhash64(text), F.lit(rounds)) == i).repartition(tasks)
+        models = part.mapInArrow(fitted, "weights binary, size long")
+        # Many models are first averaged in groups, so that few reach the driver.
+        models = models.repartition(math.isqrt(tasks)).mapInArrow(_averaged, "weights binary, size long").collect()
+        if models:
+            weights, _ = _average([(m["weights"], m["size"]) for m in models])
+    return weights
+
+
 def token_log_probabilities(w: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """Natural log-probability of each id of the texts, end to end, given up to a window of its text's ids before it.
 
@@ -232,9 +290,8 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     blanks and one end. Returns ``id_col``, ``n_tokens``, ``n_known`` (tokens met in
     training), ``train_tokens``, ``base_score`` (add-one word model) and ``score``.
 
-    Word counts cover all training rows. Only the attention weights are fitted on at most
-    ``TRAINING_DOCUMENTS`` of them. Null texts count as empty: just an end. Training
-    rows need unique ids. An empty table gives no rows.
+    Word counts and attention weights are learned from all training rows. Null texts count
+    as empty: just an end. An empty table gives no rows.
     """
     use_text_batches(docs.sparkSession)
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
@@ -245,16 +302,7 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     total, distinct, kept = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", F.lit(1), discounted))).first()
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     known, known_n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    sample = learned.orderBy(F.xxhash64("id"), "id").select("id").limit(TRAINING_DOCUMENTS)
-
-    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = train([subword_ids(subwords_path, text or "") for batch in batches for text in batch.column(1).to_pylist()])
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(weights)])], names=["weights"])
-
-    # One task trains, as its numpy keeps to the cores it was given.
-    chosen = given.join(F.broadcast(sample), "id").select("id", "text").repartition(1).sortWithinPartitions("id")
-    models = chosen.mapInArrow(fitted, "weights binary").collect()
-    weights = pickle.loads(models[0]["weights"]) if models else new_weights()
+    weights = fit(learned.select("text"), int(total), subwords_path)
     base = float(np.log10(total + distinct + 1.0))
     model_share = 1 - (1 - MODEL_SHARE) * kept / max(total, 1)
 

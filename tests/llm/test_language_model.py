@@ -61,7 +61,27 @@ def test_scores(spark, data_dir, docs):
     assert lm.score_texts(docs([]), F.lit(True), PATH).count() == 0
 
 
+def test_training_reads_every_text_in_parallel(docs, monkeypatch):
+    # Made-up texts; each ends in a word pair of its own kind that only training on its task's share can teach.
+    texts = docs([f"{a} {b} " * 20 for a, b in (("north", "wind"), ("south", "sea"), ("east", "hill"), ("west", "town")) for _ in range(20)]).select("text")
+    monkeypatch.setattr(lm, "LEAST_STEPS", 400)
+    monkeypatch.setattr(lm, "TASK_WORDS", 1000)
+    trained = lm.fit(texts, 3200, PATH)
+    for text in ("north wind north wind", "west town west town"):
+        ids = [lm.subword_ids(PATH, text)]
+        assert lm.token_log_probabilities(trained, ids).sum() > lm.token_log_probabilities(lm.new_weights(), ids).sum() + 10
+
+
+def test_each_pass_predicts_every_id_once():
+    stream = np.r_[np.arange(1000), np.full(lm.WINDOW + 1, 1000)].astype(np.int16)
+    batches, seen = lm._batches(stream, np.random.default_rng(1)), []
+    while len(seen) < 999:
+        seen += [i for i in next(batches)[:, 1:].ravel() if i < 1000]
+    assert sorted(seen) == [*range(1, 1000)]
+
+
 def test_rare_words_count_like_common_ones(docs, monkeypatch):
+    monkeypatch.setattr(lm, "LEAST_STEPS", 50)
     df = docs(["the bird flew over the hill", "the river ran by the hill", "a bird by a stream", None]).unionByName(docs(["hill hill fox"]).selectExpr("null doc_id", "text"))
     scores = []
     for common in (lm.COMMON_WORDS, 2):
