@@ -373,11 +373,12 @@ def refresh_closed_days(spark, source_dir):
 
 
 def catch_up_closed_days(spark, source_dir):
-    """Initial month, then refreshes at one clock a week later until nothing waits."""
+    """Initial month, then refreshes at one clock past the last departure date until nothing waits."""
     wh = Warehouse(spark, new_scratch_dir(spark, "catch-up"))
     src = sources(spark, source_dir)
     jobs.initial_load(wh, src, months=1, batch_days=1, delay_hours=3)
-    return jobs.catch_up_closed_days(wh, src, jobs.demo_refresh_times(wh, 7)[-1])
+    _, hi = _span(spark, source_dir)
+    return jobs.catch_up_closed_days(wh, src, dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(3)))
 
 
 def load_range(spark, source_dir):

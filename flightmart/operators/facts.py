@@ -157,10 +157,14 @@ def fact_booking_by_flight(booking: DataFrame, flights: DataFrame) -> DataFrame:
     per flight before the join, which keeps the shuffle at one row per flight
     and per task. Bookings of other flights are dropped first.
     """
+    rows = booking.select("flight_id", "seat", "price").join(flights.select("flight_id"), "flight_id", "left_semi")
+    return measured_flights(booking_measures(rows), flights)
+
+
+def measured_flights(measures: DataFrame, flights: DataFrame) -> DataFrame:
+    """The booking fact of ``flights`` from ``booking_measures`` rows."""
     keys = flights.select("flight_id", "departure_date_key", "airline_key", "airline_id", "route_key")
-    rows = booking.select("flight_id", "seat", "price").join(keys.select("flight_id"), "flight_id", "left_semi")
-    measured = finish_measures(booking_measures(rows))
-    return keys.join(measured, "flight_id").select(*BOOKING_COLUMNS)
+    return keys.join(finish_measures(measures), "flight_id").select(*BOOKING_COLUMNS)
 
 
 def fact_daily_airport_traffic(

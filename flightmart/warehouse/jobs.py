@@ -26,7 +26,8 @@ from flightmart.operators import dimensions as dims
 from flightmart.operators import facts
 from flightmart.operators.keys import assign_keys
 from flightmart.operators.merge import insert_missing, load_metrics, upsert
-from flightmart.sources.scan import Sources
+from flightmart.session import new_scratch_dir
+from flightmart.sources.scan import Sources, date_in_window
 from flightmart.warehouse.store import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehouse
 
 DEFAULT_PIPELINE = "flightmart_closed_day"
@@ -115,7 +116,9 @@ def add_routes(wh: Warehouse, flight: DataFrame, airport: DataFrame, end) -> Dat
     return wh.read("dim_route")
 
 
-def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bool = True) -> LoadCounts:
+def load_range(
+    wh: Warehouse, sources: Sources, start, end, merge_dimensions: bool = True, measures: DataFrame | None = None
+) -> LoadCounts:
     """Load or replay the departure window ``[start, end]``; returns rows inserted plus changed per fact.
 
     Order: arrival horizon, then dimensions, flights, booking measures and
@@ -124,6 +127,7 @@ def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bo
     writes nothing new and returns zeros. ``merge_dimensions=False`` reuses the
     stored airport, airline and airplane dimensions, for a caller that merged
     them from the same source snapshot already; new routes are always added.
+    ``measures`` are the bookings summed per flight, for a caller that has them.
     """
     start, end = as_date(start), as_date(end)
     with _step("horizon"):
@@ -134,7 +138,7 @@ def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bo
         weather_job = pool.submit(_load_weather, wh, sources, start, end)
         calendar_job = pool.submit(_load_calendar, wh, start, horizon)
         rows_flight, rows_booking, rows_traffic = _load_flight_chain(
-            wh, sources, start, end, horizon, calendar_job, merge_dimensions
+            wh, sources, start, end, horizon, calendar_job, merge_dimensions, measures
         )
         rows_weather = weather_job.result()
     return LoadCounts(rows_flight, rows_booking, rows_traffic, rows_weather)
@@ -164,7 +168,8 @@ def _load_weather(wh: Warehouse, sources: Sources, start: dt.date, end: dt.date)
 
 
 def _load_flight_chain(
-    wh: Warehouse, sources: Sources, start: dt.date, end: dt.date, horizon: dt.date, calendar_job, merge_dimensions: bool
+    wh: Warehouse, sources: Sources, start: dt.date, end: dt.date, horizon: dt.date, calendar_job, merge_dimensions: bool,
+    measures: DataFrame | None,
 ) -> tuple[int, int, int]:
     """Dimensions, flights, booking measures and traffic of one window, in that order."""
     lo, hi, top = date_key_of(start), date_key_of(end), date_key_of(horizon)
@@ -190,7 +195,10 @@ def _load_flight_chain(
     with _step("fact_booking_by_flight"):
         flights_now = wh.read("fact_flight")
         in_window = flights_now.where(F.col("departure_date_key").between(lo, hi))
-        batch = facts.fact_booking_by_flight(sources.booking, in_window)
+        if measures is None:
+            batch = facts.fact_booking_by_flight(sources.booking, in_window)
+        else:
+            batch = facts.measured_flights(measures, in_window)
         stored_bookings = wh.read("fact_booking_by_flight").where(F.col("departure_date_key").between(lo, hi))
         merged = upsert(stored_bookings, batch, ["flight_id"], facts.MEASURES).checkpoint(eager=True)
         changed, obs = _observed_count(merged, F.col("change_type").isin("inserted", "updated"))
@@ -416,12 +424,13 @@ def refresh_closed_days(
 
 def _refresh(
     wh: Warehouse, sources: Sources, as_of, merge_dimensions: bool, rebuild_status: bool,
-    last_source: dt.date | None = None,
+    last_source: dt.date | None = None, prepared: tuple[DataFrame, DataFrame] | None = None,
 ) -> tuple[int, str]:
     """One closed-day refresh; returns the run id and its status.
 
     ``last_source`` is the last source departure date when the caller has
-    already computed it for this source snapshot.
+    already computed it for this source snapshot, and ``prepared`` what
+    ``_prepare_waiting`` returned for it.
     """
     control = _control(wh)
     if control is None:
@@ -450,7 +459,8 @@ def _refresh(
     )
     run_id = run["run_id"]
     try:
-        counts = load_range(wh, sources, start, end, merge_dimensions=merge_dimensions)
+        flight, measures = prepared or (sources.flight, None)
+        counts = load_range(wh, sources.with_table("flight", flight), start, end, merge_dimensions, measures)
     except Exception as exc:
         _finish_run(wh, run, "FAILED", str(exc))
         _write_control(wh, current=control, last_status="FAILED", last_message=str(exc))
@@ -463,15 +473,35 @@ def _refresh(
     return run_id, "SUCCESS"
 
 
+def _prepare_waiting(wh: Warehouse, sources: Sources, start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Flights departing in ``[start, end]`` in order of departure, and the bookings summed per flight, written once."""
+    waiting = sources.flight.where(date_in_window(F.col("departure"), start, end)).sort("departure")
+    written = []
+    for name, rows in (("waiting-flights", waiting), ("booking-measures", facts.booking_measures(sources.booking))):
+        path = new_scratch_dir(wh.spark, name)
+        rows.write.parquet(path)
+        written.append(wh.spark.read.schema(rows.schema).parquet(path))
+    return written[0], written[1]
+
+
 def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
-    """Refresh at one ``as_of`` until a run is skipped; returns the appended runs in order."""
-    first = None
+    """Refresh at one ``as_of`` until a run is skipped; returns the appended runs in order.
+
+    The first run reads the sources themselves, which also adds routes of late
+    flights. If more than one run waits after it, their flights and bookings
+    are prepared together, so that no further run scans all bookings.
+    """
+    first = prepared = None
     _, last_source = _source_dates(sources)
     status = None
     while status != "SKIPPED":
         run_id, status = _refresh(wh, sources, as_of, merge_dimensions=first is None, rebuild_status=False,
-                                  last_source=last_source)
-        first = run_id if first is None else first
+                                  last_source=last_source, prepared=prepared)
+        if first is None:
+            first = run_id
+            closed_until, start, end = closed_window(_control(wh), as_of, last_source)
+            if end < closed_until:
+                prepared = _prepare_waiting(wh, sources, start, closed_until)
     return run_rows(wh, first)
 
 

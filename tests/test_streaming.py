@@ -1,11 +1,13 @@
 """Streams over files that land in several batches, with restarts from the checkpoint. Rows are made up."""
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from flightmart.operators import facts
+from flightmart.plans.quality import FACT_COMPARE, compare_facts
 from flightmart.streaming import landing as L
 from flightmart.streaming import refresh as RF
 from flightmart.streaming.common import drain, drain_batches, read_stream
@@ -115,6 +117,22 @@ def test_stream_refresh_equals_catch_up(spark, scratch):
     assert wh.read("etl_control").first().last_loaded_date == dt.date(2015, 7, 1)
 
 
+def test_catch_up_loads_every_day_up_to_the_last_departure(spark, scratch, monkeypatch):
+    flights = [*FLIGHTS, _flight(106, "2015-07-08 08:00:00", "2015-07-08 09:00:00")]
+    src = golden_sources(spark, flights=flights, bookings=[*BOOKINGS, (8, 106, "1A", 508, Decimal("10.00"))])
+    for field in dataclasses.fields(src):
+        src.table(field.name).write.parquet(f"{scratch}/{field.name}.parquet")
+    used, catch_up = [], jobs.catch_up_closed_days
+    monkeypatch.setattr(jobs, "catch_up_closed_days", lambda wh, *args: used.append(wh) or catch_up(wh, *args))
+    runs = catalog.catch_up_closed_days(spark, scratch).collect()
+    assert [r.status for r in runs] == ["SUCCESS"] * 8 + ["SKIPPED"]
+    assert runs[-2].loaded_to_date == dt.date(2015, 7, 8)
+    bulk = Warehouse(spark, f"{scratch}/bulk")
+    jobs.load_range(bulk, src, "2015-06-01", "2015-07-08")
+    differences = compare_facts(*({n: wh.read(n) for n in FACT_COMPARE} for wh in (used[0], bulk))).collect()
+    assert all(tuple(r)[1:] == (0, 0, 0) for r in differences)
+
+
 def test_a_folder_table_streams_like_a_file_and_may_close_no_day(spark, scratch):
     import os
 
