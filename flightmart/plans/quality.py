@@ -316,6 +316,13 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         "fact_daily_airport_traffic": ["date_key", "airport_id", *TRAFFIC_MEASURES],
         "fact_weather": [c for c in WEATHER_COLUMNS if c != "weather"],
         "dim_airport": ["airport_id", "icao", "airport_name", "airport_label"],
+        "dim_date": ["date_key", "full_date", "year", "quarter", "month", "month_name", "day_of_month", "day_of_week", "day_name", "is_weekend"],
+        "dim_airline": ["airline_key", "airline_id", "iata", "base_airport_id"],
+        "dim_airplane": ["airplane_key", "airplane_id", "capacity", "type_id", "airline_id"],
+        "dim_route": ["route_key", "from_airport_id", "to_airport_id", "from_airport_label", "to_airport_label", "route_label"],
+        "etl_control": ["pipeline_name", "initial_load_months", "rolling_window_months", "batch_days", "safety_delay_hours", "updated_at"],
+        "source_business_day_status": ["business_date", "status", "source_flights", "source_weather_rows", "updated_at"],
+        "etl_run_log": ["run_id", "pipeline_name", "started_at", "status"],
     }
     for name, cols in not_null.items():
         if name in t:

@@ -122,6 +122,15 @@ def test_constraints_hold(loaded):
     assert bad == []
 
 
+def test_a_null_is_reported_in_every_table(loaded):
+    wh, _, _ = loaded
+    tables = {"dim_date": "day_name", "dim_airline": "iata", "dim_airplane": "type_id", "dim_route": "route_label",
+              "etl_control": "batch_days", "source_business_day_status": "source_flights", "etl_run_log": "started_at"}
+    seeded = {name: wh.read(name).limit(1).withColumn(column, F.lit(None)) for name, column in tables.items()}
+    found = Q.constraint_audit(seeded).where("rule like 'not null%' and violations = 1").collect()
+    assert {r["table"] for r in found} == set(tables)
+
+
 def test_replay_changes_nothing(loaded, spark, tmp_path):
     _, src, _ = loaded
     wh = Warehouse(spark, str(tmp_path / "replay"))
