@@ -20,7 +20,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts; a row repeated with the same id and text stays once."""
     dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id", F.col("text_hash").alias("dropped_hash"))
-    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_hash"])
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_hash"])
     return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
