@@ -11,7 +11,6 @@ tables a scheduled load would leave behind.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from flightmart.plans import analytics as A
 from flightmart.plans import network as N
 from flightmart.plans import quality as Q
 from flightmart.plans import reports as R
-from flightmart.session import apply_job_conf, new_scratch_dir
+from flightmart.session import apply_job_conf, files_state, new_scratch_dir
 from flightmart.sources.ingest import ingest_sources as ingest_job
 from flightmart.sources.scan import Sources, flights_in_window as window_rows, source_scan
 from flightmart.warehouse import jobs
@@ -36,7 +35,8 @@ from flightmart.streaming.common import drain, drain_batches, read_stream
 # Day zero of the booking-trend x axis.
 TREND_ORIGIN = dt.date(2015, 6, 1)
 
-_STATES: dict[tuple[str, str, str], Warehouse] = {}
+# Loaded warehouses by session, source folder, state of its files and kind of load.
+_STATES: dict[tuple, Warehouse] = {}
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -45,7 +45,7 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def _state(spark: SparkSession, source_dir: str, kind: str, build) -> Warehouse:
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), kind)
+    key = (spark.sparkContext.applicationId, source_dir, files_state(spark, source_dir), kind)
     if key not in _STATES:
         wh = Warehouse(spark, new_scratch_dir(spark, kind))
         build(wh, sources(spark, source_dir))
@@ -453,6 +453,7 @@ def stream_refresh(spark, source_dir):
     """Per loaded day after loading closed days from the flight stream into an empty warehouse."""
     apply_job_conf(spark)
     wh = Warehouse(spark, new_scratch_dir(spark, "stream-refresh"))
-    handler = RF.refresh_handler(wh, sources(spark, source_dir))
+    first, _ = _span(spark, source_dir)
+    handler = RF.refresh_handler(wh, sources(spark, source_dir), first)
     drain_batches(read_stream(spark, source_dir, "flight"), handler, f"{wh.root}/_checkpoint")
     return RF.loaded_days(wh)

@@ -150,19 +150,16 @@ def finish_measures(measures: DataFrame) -> DataFrame:
     )
 
 
-def fact_booking_by_flight(booking: DataFrame, flights: DataFrame) -> DataFrame:
+def fact_booking_by_flight(booking: DataFrame, flights: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Booking measures of each flight in ``flights`` that has at least one booking row.
 
-    ``flights`` are fact_flight rows of the window. Bookings are aggregated
+    ``flights`` are fact_flight rows of the window and ``ids`` their flight ids,
+    broadcast if the caller knows that they are few. Bookings are aggregated
     per flight before the join, which keeps the shuffle at one row per flight
     and per task. Bookings of other flights are dropped first.
     """
-    rows = booking.select("flight_id", "seat", "price").join(flights.select("flight_id"), "flight_id", "left_semi")
-    return measured_flights(booking_measures(rows), flights)
-
-
-def measured_flights(measures: DataFrame, flights: DataFrame) -> DataFrame:
-    """The booking fact of ``flights`` from ``booking_measures`` rows."""
+    ids = flights.select("flight_id") if ids is None else ids
+    measures = booking_measures(booking.select("flight_id", "seat", "price").join(ids, "flight_id", "left_semi"))
     keys = flights.select("flight_id", "departure_date_key", "airline_key", "airline_id", "route_key")
     return keys.join(finish_measures(measures), "flight_id").select(*BOOKING_COLUMNS)
 

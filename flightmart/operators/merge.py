@@ -99,14 +99,18 @@ def replace_range(target: DataFrame | None, batch: DataFrame, col: str, lo, hi)
     return kept.unionByName(batch.select(*target.columns))
 
 
-def load_metrics(target: DataFrame | None, batch: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+def load_metrics(
+    target: DataFrame | None, batch: DataFrame, keys: list[str], cols: list[str], by: list[str] | None = None
+) -> DataFrame:
     """How merging ``batch`` affects ``target``: rows inserted, changed, unchanged, stored only.
 
-    One row. Measures are compared with NULL equal to NULL. The counts must be
-    taken before the write, since a lazy plan evaluated later sees the new state.
+    One row, or one per value of the key columns ``by``. Measures are compared
+    with NULL equal to NULL. The counts must be taken before the write, since a
+    lazy plan evaluated later sees the new state.
     """
+    by = by or []
     if target is None:
-        return batch.agg(
+        return batch.groupBy(*by).agg(
             F.count(F.lit(1)).alias("inserted"),
             F.lit(0).cast("bigint").alias("changed"),
             F.lit(0).cast("bigint").alias("unchanged"),
@@ -118,7 +122,7 @@ def load_metrics(target: DataFrame | None, batch: DataFrame, keys: list[str], co
     in_t = F.col(f"t.{MATCH}").isNotNull()
     in_b = F.col(f"b.{FROM_BATCH}").isNotNull()
     equal = reduce(lambda acc, c: acc & _same(F.col(f"t.`{c}`"), F.col(f"b.`{c}`")), cols, F.lit(True))
-    return joined.agg(
+    return joined.groupBy(*by).agg(
         F.count_if(in_b & ~in_t).cast("bigint").alias("inserted"),
         F.count_if(in_b & in_t & ~equal).cast("bigint").alias("changed"),
         F.count_if(in_b & in_t & equal).cast("bigint").alias("unchanged"),

@@ -64,3 +64,21 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/flightmart-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and the path itself, as Hadoop objects."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists. Storage errors are raised, never taken for a missing path."""
+    files, where = hadoop_path(spark, path)
+    return files.exists(where)
+
+
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of each file and folder in ``path``, to tell whether they changed."""
+    files, where = hadoop_path(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(where)))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from flightmart.operators.facts import MEASURES, booking_measures, fact_weather, finish_measures
 from flightmart.operators.merge import insert_missing
+from flightmart.session import path_exists
 from flightmart.warehouse.store import Warehouse
 
 READING_KEYS = ["date_key", "weather_time", "station"]
@@ -60,10 +61,9 @@ STREAM_MEASURES_SCHEMA = T.StructType(
 
 
 def _read_measures(spark, path: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(STREAM_MEASURES_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], STREAM_MEASURES_SCHEMA)
+    return spark.createDataFrame([], STREAM_MEASURES_SCHEMA)
 
 
 def apply_booking_batch(spark, path: str, flights: DataFrame, batch: DataFrame, batch_id: int) -> None:

@@ -2,8 +2,9 @@
 
 Each micro-batch lands its flight rows once per flight_id in a landed-flight
 table, then the closed-day refresh runs with the latest landed departure as
-its clock until nothing waits. The control row's high-water mark and the
-insert-only landing make a replayed micro-batch harmless.
+its clock until nothing waits, and flights of days loaded earlier are added. The
+control row's high-water mark, the insert-only landing and the search for missing
+flights by key make a replayed micro-batch harmless.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.merge import insert_missing
+from flightmart.session import path_exists
 from flightmart.sources.scan import Sources
 from flightmart.sources.schemas import SOURCE_SCHEMAS
 from flightmart.warehouse import jobs
@@ -25,10 +27,9 @@ def landed_path(wh: Warehouse) -> str:
 
 
 def read_landed(wh: Warehouse) -> DataFrame:
-    try:
+    if path_exists(wh.spark, landed_path(wh)):
         return wh.spark.read.schema(SOURCE_SCHEMAS["flight"]).parquet(landed_path(wh))
-    except Exception:
-        return wh.spark.createDataFrame([], SOURCE_SCHEMAS["flight"])
+    return wh.spark.createDataFrame([], SOURCE_SCHEMAS["flight"])
 
 
 def start_control(wh: Warehouse, first_departure: dt.date, batch_days: int = 1, delay_hours: int = 3) -> None:
@@ -50,8 +51,12 @@ def start_control(wh: Warehouse, first_departure: dt.date, batch_days: int = 1,
     )
 
 
-def refresh_from_batch(wh: Warehouse, sources: Sources, batch: DataFrame, batch_id: int) -> None:
-    """Land one micro-batch of flights, then load every business day it closed."""
+def refresh_from_batch(wh: Warehouse, sources: Sources, batch: DataFrame, first_departure: dt.date | None = None) -> None:
+    """Land one micro-batch of flights, load every business day it closed and add flights of days loaded before.
+
+    An empty warehouse starts at ``first_departure``, or else at the earliest date of
+    its first batch; earlier flights of later batches are added like late ones.
+    """
     stored = read_landed(wh)
     fresh = insert_missing(stored, batch, ["flight_id"]).checkpoint(eager=True)
     fresh.write.mode("append").parquet(landed_path(wh))
@@ -60,13 +65,15 @@ def refresh_from_batch(wh: Warehouse, sources: Sources, batch: DataFrame, batch_
     if bounds["hi"] is None:
         return
     if jobs._control(wh) is None:
-        start_control(wh, bounds["lo"])
-    jobs.catch_up_closed_days(wh, sources.with_table("flight", landed), bounds["hi"])
+        start_control(wh, first_departure or bounds["lo"])
+    seen = sources.with_table("flight", landed)
+    jobs.catch_up_closed_days(wh, seen, bounds["hi"])
+    jobs.backfill_late_flights(wh, seen)
 
 
-def refresh_handler(wh: Warehouse, sources: Sources):
+def refresh_handler(wh: Warehouse, sources: Sources, first_departure: dt.date | None = None):
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        refresh_from_batch(wh, sources, batch_df, batch_id)
+        refresh_from_batch(wh, sources, batch_df, first_departure)
 
     return handle
 

@@ -14,21 +14,22 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from bisect import bisect_left
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import add_months, as_date, as_timestamp, date_key_of, dim_date
+from flightmart.functions.dates import add_months, as_date, as_timestamp, date_key_of, dim_date, key_to_date
 from flightmart.operators import dimensions as dims
 from flightmart.operators import facts
 from flightmart.operators.keys import assign_keys
 from flightmart.operators.merge import insert_missing, load_metrics, upsert
-from flightmart.session import new_scratch_dir
 from flightmart.sources.scan import Sources, date_in_window
-from flightmart.warehouse.store import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehouse
+from flightmart.warehouse.store import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehouse, one_row
 
 DEFAULT_PIPELINE = "flightmart_closed_day"
 
@@ -41,6 +42,9 @@ COUNT_COLUMNS = [
 ]
 
 
+# Flight ids are broadcast up to this many; larger sets are shuffled.
+BROADCAST_IDS = 1_000_000
+
 log = logging.getLogger("flightmart.jobs")
 
 
@@ -92,8 +96,7 @@ def merge_dimension(wh: Warehouse, name: str, batch: DataFrame) -> tuple[DataFra
         inserted = int(change["inserted"])
     else:
         inserted = batch.count()
-    merged = dims.upsert_dimension(name, stored, batch).drop("change_type").checkpoint(eager=True)
-    wh.replace(name, merged, materialise=False)
+    wh.replace(name, dims.upsert_dimension(name, stored, batch).drop("change_type"))
     return wh.read(name), inserted
 
 
@@ -116,9 +119,40 @@ def add_routes(wh: Warehouse, flight: DataFrame, airport: DataFrame, end) -> Dat
     return wh.read("dim_route")
 
 
-def load_range(
-    wh: Warehouse, sources: Sources, start, end, merge_dimensions: bool = True, measures: DataFrame | None = None
-) -> LoadCounts:
+@dataclass(frozen=True)
+class SourceWindow:
+    """What the source flights of a window of departure dates reach, dropped ones included."""
+
+    rows: int
+    first_id: int
+    last_id: int
+    arrivals: list[Row]
+
+    def horizon(self, end: dt.date) -> dt.date:
+        """The later of ``end`` and the last arrival date."""
+        return max([end, *[day["last"] for day in self.arrivals]])
+
+
+def _source_window(flight: DataFrame) -> SourceWindow:
+    """One pass over the window's flights; the driver gets one row per departure date."""
+    arrival = F.to_date("arrival")
+    days = flight.groupBy(F.to_date("departure").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("flight_id").alias("lo"), F.max("flight_id").alias("hi"),
+        F.min(arrival).alias("first"), F.max(arrival).alias("last"),
+    ).collect()
+    return SourceWindow(sum(d["n"] for d in days), min((d["lo"] for d in days), default=0), max((d["hi"] for d in days), default=0), days)
+
+
+def _date_of(key: int) -> dt.date:
+    return dt.datetime.strptime(str(key), "%Y%m%d").date()
+
+
+def _checked(ids: DataFrame, rows: int) -> DataFrame:
+    """``ids``, broadcast when there are few enough of them."""
+    return F.broadcast(ids) if rows <= BROADCAST_IDS else ids
+
+
+def load_range(wh: Warehouse, sources: Sources, start, end, merge_dimensions: bool = True) -> LoadCounts:
     """Load or replay the departure window ``[start, end]``; returns rows inserted plus changed per fact.
 
     Order: arrival horizon, then dimensions, flights, booking measures and
@@ -127,18 +161,18 @@ def load_range(
     writes nothing new and returns zeros. ``merge_dimensions=False`` reuses the
     stored airport, airline and airplane dimensions, for a caller that merged
     them from the same source snapshot already; new routes are always added.
-    ``measures`` are the bookings summed per flight, for a caller that has them.
     """
     start, end = as_date(start), as_date(end)
     with _step("horizon"):
-        horizon = facts.arrival_horizon(sources.flight, start, end)
+        window = _source_window(sources.flight.where(date_in_window(F.col("departure"), start, end)))
+        horizon = window.horizon(end)
     # The calendar and the weather depend on no other step; their small jobs
     # run beside the flight chain instead of leaving the cluster idle.
     with ThreadPoolExecutor(max_workers=2, thread_name_prefix="load-range") as pool:
         weather_job = pool.submit(_load_weather, wh, sources, start, end)
         calendar_job = pool.submit(_load_calendar, wh, start, horizon)
         rows_flight, rows_booking, rows_traffic = _load_flight_chain(
-            wh, sources, start, end, horizon, calendar_job, merge_dimensions, measures
+            wh, sources, start, end, horizon, window, calendar_job, merge_dimensions
         )
         rows_weather = weather_job.result()
     return LoadCounts(rows_flight, rows_booking, rows_traffic, rows_weather)
@@ -167,38 +201,85 @@ def _load_weather(wh: Warehouse, sources: Sources, start: dt.date, end: dt.date)
         return _obs_value(obs)
 
 
-def _load_flight_chain(
-    wh: Warehouse, sources: Sources, start: dt.date, end: dt.date, horizon: dt.date, calendar_job, merge_dimensions: bool,
-    measures: DataFrame | None,
-) -> tuple[int, int, int]:
-    """Dimensions, flights, booking measures and traffic of one window, in that order."""
-    lo, hi, top = date_key_of(start), date_key_of(end), date_key_of(horizon)
+def _current_dimensions(wh: Warehouse, sources: Sources, merge: bool, end: dt.date) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Airlines, airplanes and routes with their keys, after merging the sources into the stored dimensions."""
     with _step("dimensions"):
-        if merge_dimensions or not wh.exists("dim_airport"):
+        if not merge and wh.exists("dim_airport"):
+            airport, airline, airplane = wh.read("dim_airport"), wh.read("dim_airline"), wh.read("dim_airplane")
+            return airline, airplane, add_routes(wh, sources.flight, airport, end)
+        with ThreadPoolExecutor(max_workers=1, thread_name_prefix="dimensions") as pool:
+            fleet = dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
+            airplane_job = pool.submit(merge_dimension, wh, "dim_airplane", fleet)
             airport, _ = merge_dimension(wh, "dim_airport", dims.dim_airport(sources.airport, sources.airport_geo))
             airline, _ = merge_dimension(wh, "dim_airline", dims.dim_airline(sources.airline, airport))
-            airplane, _ = merge_dimension(
-                wh, "dim_airplane", dims.dim_airplane(sources.airplane, sources.airplane_type, sources.airline)
-            )
-        else:
-            airport, airline, airplane = wh.read("dim_airport"), wh.read("dim_airline"), wh.read("dim_airplane")
-        route = add_routes(wh, sources.flight, airport, end)
+            route = add_routes(wh, sources.flight, airport, end)
+            airplane, _ = airplane_job.result()
+    return airline, airplane, route
+
+
+def _not_stored(wh: Warehouse, flights: DataFrame, ids: DataFrame, window: SourceWindow) -> DataFrame:
+    """Rows of ``flights`` whose id is in no stored partition, so that a flight's first version stays.
+
+    ``ids`` are the window's flight ids. Of the stored flights only the id
+    column is read, within the window's range of ids, and a small window is
+    brought to them instead of shuffling all of them.
+    """
+    stored = wh.read("fact_flight").select("flight_id").where(F.col("flight_id").between(window.first_id, window.last_id))
+    return flights.join(stored.join(_checked(ids, window.rows), "flight_id", "left_semi"), "flight_id", "left_anti")
 
+
+def _widen_arrival_spans(wh: Warehouse, arrivals: list[Row]) -> None:
+    """Note how far flights of each departure date reach, before the flights themselves are stored.
+
+    The table holds one row per departure date. A span that is too wide, after
+    a load that stopped, only makes later loads read more.
+    """
+    spans = {r["departure_date_key"]: (r["first_arrival_key"], r["last_arrival_key"]) for r in wh.read("flight_arrival_span").collect()}
+    widened = dict(spans)
+    for day in arrivals:
+        key, first, last = date_key_of(day["day"]), date_key_of(day["first"]), date_key_of(day["last"])
+        known = widened.get(key, (first, last))
+        widened[key] = (min(first, known[0]), max(last, known[1]))
+    if widened != spans:
+        rows = [(key, first, last) for key, (first, last) in sorted(widened.items())]
+        wh.replace("flight_arrival_span", wh.spark.createDataFrame(rows, TABLE_SCHEMAS["flight_arrival_span"]).coalesce(1))
+
+
+def partitions_touching(wh: Warehouse, date_keys: list[int]) -> list[int]:
+    """Departure dates with stored flights that may depart or arrive on one of the dates."""
+    wanted = sorted(date_keys)
+
+    def reached(first: int, last: int) -> bool:
+        at = bisect_left(wanted, first)
+        return at < len(wanted) and wanted[at] <= last
+
+    return [
+        r["departure_date_key"]
+        for r in wh.read("flight_arrival_span").collect()
+        if reached(r["departure_date_key"], r["departure_date_key"]) or reached(r["first_arrival_key"], r["last_arrival_key"])
+    ]
+
+
+def _load_flight_chain(
+    wh: Warehouse, sources: Sources, start: dt.date, end: dt.date, horizon: dt.date, window: SourceWindow, calendar_job,
+    merge_dimensions: bool,
+) -> tuple[int, int, int]:
+    """Dimensions, flights, booking measures and traffic of one window, in that order."""
+    lo, hi = date_key_of(start), date_key_of(end)
+    airline, airplane, route = _current_dimensions(wh, sources, merge_dimensions, end)
     calendar = calendar_job.result()
     with _step("fact_flight"):
         window_flights = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end)
-        stored_flights = wh.read("fact_flight")
-        new_flights, obs = _observed_count(insert_missing(stored_flights, window_flights, ["flight_id"]))
+        ids = sources.flight.where(date_in_window(F.col("departure"), start, end)).select("flight_id")
+        new_flights, obs = _observed_count(_not_stored(wh, window_flights, ids, window))
+        _widen_arrival_spans(wh, window.arrivals)
         wh.append("fact_flight", new_flights)
         rows_flight = _obs_value(obs)
 
     with _step("fact_booking_by_flight"):
-        flights_now = wh.read("fact_flight")
-        in_window = flights_now.where(F.col("departure_date_key").between(lo, hi))
-        if measures is None:
-            batch = facts.fact_booking_by_flight(sources.booking, in_window)
-        else:
-            batch = facts.measured_flights(measures, in_window)
+        in_window = wh.read("fact_flight").where(F.col("departure_date_key").between(lo, hi))
+        reach = in_window.agg(F.count(F.lit(1)).alias("n"), F.min("arrival_date_key").alias("first")).first()
+        batch = facts.fact_booking_by_flight(sources.booking, in_window, _checked(in_window.select("flight_id"), reach["n"]))
         stored_bookings = wh.read("fact_booking_by_flight").where(F.col("departure_date_key").between(lo, hi))
         merged = upsert(stored_bookings, batch, ["flight_id"], facts.MEASURES).checkpoint(eager=True)
         changed, obs = _observed_count(merged, F.col("change_type").isin("inserted", "updated"))
@@ -207,37 +288,88 @@ def _load_flight_chain(
 
     with _step("fact_daily_airport_traffic"):
         # Some flights arrive on a day before their departure; their traffic is rebuilt as well.
-        earliest = in_window.agg(F.min("arrival_date_key")).first()[0] or lo
-        first_day = min(start, dt.datetime.strptime(str(earliest), "%Y%m%d").date())
-        since = date_key_of(first_day)
-        legs = flights_now.where(
-            F.col("departure_date_key").between(since, top) | F.col("arrival_date_key").between(since, top)
-        )
-        new_traffic = facts.fact_daily_airport_traffic(legs, wh.read("fact_booking_by_flight"), first_day, horizon)
+        first_day = min(start, _date_of(reach["first"] or lo))
+        dates = [date_key_of(first_day + dt.timedelta(days=k)) for k in range((horizon - first_day).days + 1)]
+        reaching = F.col("departure_date_key").isin(partitions_touching(wh, dates))
+        flights, bookings = wh.read("fact_flight").where(reaching), wh.read("fact_booking_by_flight").where(reaching)
+        new_traffic = facts.fact_daily_airport_traffic(flights, bookings, first_day, horizon)
         rows_traffic = replace_traffic_range(wh, new_traffic, first_day, horizon)
     return rows_flight, rows_booking, rows_traffic
 
 
 def replace_traffic_range(wh: Warehouse, batch: DataFrame, start, end) -> int:
-    """Replace all stored traffic rows dated ``[start, end]`` with ``batch``; returns rows inserted or changed.
+    """Replace all stored traffic rows dated ``[start, end]`` with ``batch``; returns rows inserted or changed."""
+    lo, hi = date_key_of(as_date(start)), date_key_of(as_date(end))
+    return _replace_traffic(wh, batch, F.col("date_key").between(lo, hi))
 
-    When every stored date of the range is still present in the batch only
-    those partitions are overwritten; when some date loses all its rows the
-    table is rewritten from the rows outside the range plus the batch, so the
-    emptied partitions disappear. Traffic is bounded by airports times days.
+
+def _replace_traffic(wh: Warehouse, batch: DataFrame, dates) -> int:
+    """Replace the stored traffic rows that the condition ``dates`` selects; only their partitions are written.
+
+    A date that loses all its rows is emptied by itself.
     """
-    lo, hi = date_key_of(as_date(start)), date_key_of(as_date(end))
-    batch = batch.where(F.col("date_key").between(lo, hi)).checkpoint(eager=True)
-    stored = wh.read("fact_daily_airport_traffic")
-    in_range = stored.where(F.col("date_key").between(lo, hi))
-    metrics = load_metrics(in_range, batch, ["date_key", "airport_id"], facts.TRAFFIC_MEASURES).first()
-    vanishing = in_range.select("date_key").distinct().join(batch.select("date_key").distinct(), "date_key", "left_anti")
-    if metrics["stored_only"] == 0 or vanishing.isEmpty():
-        wh.replace_partitions("fact_daily_airport_traffic", batch, materialise=False)
-    else:
-        kept = stored.where(~F.col("date_key").between(lo, hi))
-        wh.replace("fact_daily_airport_traffic", kept.unionByName(batch.select(*kept.columns)))
-    return int(metrics["inserted"] + metrics["changed"])
+    batch = batch.where(dates).checkpoint(eager=True)
+    stored = wh.read("fact_daily_airport_traffic").where(dates)
+    by_date = load_metrics(stored, batch, ["date_key", "airport_id"], facts.TRAFFIC_MEASURES, by=["date_key"]).collect()
+    wh.replace_partitions("fact_daily_airport_traffic", batch, materialise=False)
+    for day in by_date:
+        if day["inserted"] + day["changed"] + day["unchanged"] == 0:
+            wh.empty_partition("fact_daily_airport_traffic", day["date_key"])
+    return int(sum(day["inserted"] + day["changed"] for day in by_date))
+
+
+def backfill_late_flights(wh: Warehouse, sources: Sources, end=None) -> DataFrame:
+    """Load the flights departing up to ``end`` that landed after their day was loaded.
+
+    ``end`` is the last loaded date unless given. Loads never revisit a day, so
+    flights are looked for by key: every source flight that the fact lacks is
+    built by the rules of a load, and what those rules drop stays out. The
+    bookings of the added flights and the traffic of the dates they touch are
+    written first and the flights last, so that a job that stops midway finds
+    them missing again and repeats all of it.
+
+    Returns ``departure_date``, ``flights_added``, ``bookings_added`` and
+    ``revenue_added`` of each date that gained a flight; no rows, and no writes to
+    any fact, when none did.
+    """
+    end = _control(wh)["last_loaded_date"] if end is None else as_date(end)
+    loaded = sources.flight.where(date_in_window(F.col("departure"), None, end))
+    missing = loaded.join(wh.read("fact_flight").select("flight_id"), "flight_id", "left_anti").checkpoint()
+    window = _source_window(missing)
+    if window.rows == 0:
+        return wh.spark.createDataFrame([], BACKFILLED)
+    airline, airplane, route = _current_dimensions(wh, sources, True, end)
+    first = min(day["day"] for day in window.arrivals)
+    calendar = _load_calendar(wh, first, window.horizon(end))
+    late = facts.fact_flight(missing, airline, airplane, route, calendar, None, end).checkpoint()
+    touched = late.select("departure_date_key", F.explode(F.array("departure_date_key", "arrival_date_key")).alias("date")).distinct().collect()
+    if not touched:
+        return wh.spark.createDataFrame([], BACKFILLED)
+    days, dates = {r["departure_date_key"] for r in touched}, sorted({r["date"] for r in touched})
+    bookings = facts.fact_booking_by_flight(sources.booking, late, _checked(late.select("flight_id"), window.rows)).checkpoint()
+    stored = wh.read("fact_booking_by_flight").where(F.col("departure_date_key").isin(days))
+    wh.append("fact_booking_by_flight", bookings.join(stored.select("flight_id"), "flight_id", "left_anti"))
+    reaching = F.col("departure_date_key").isin(days.union(partitions_touching(wh, dates)))
+    flights = wh.read("fact_flight").where(reaching).unionByName(late)
+    traffic = facts.fact_daily_airport_traffic(
+        flights, wh.read("fact_booking_by_flight").where(reaching), _date_of(dates[0]), _date_of(dates[-1])
+    )
+    _replace_traffic(wh, traffic, F.col("date_key").isin(dates))
+    _widen_arrival_spans(wh, window.arrivals)
+    wh.append("fact_flight", late)
+    return (
+        late.select("flight_id", key_to_date(F.col("departure_date_key")).alias("departure_date"))
+        .join(bookings.select("flight_id", "booking_count", "total_revenue"), "flight_id", "left")
+        .groupBy("departure_date")
+        .agg(
+            F.count(F.lit(1)).alias("flights_added"),
+            F.coalesce(F.sum("booking_count"), F.lit(0)).cast("bigint").alias("bookings_added"),
+            F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue_added"),
+        )
+    )
+
+
+BACKFILLED = "departure_date date, flights_added bigint, bookings_added bigint, revenue_added decimal(28,2)"
 
 
 def business_day_status_frame(flight: DataFrame, weatherdata: DataFrame, as_of, delay_hours: int = 3) -> DataFrame:
@@ -271,8 +403,7 @@ def rebuild_business_day_status(wh: Warehouse, sources: Sources, as_of, delay_ho
         "updated_at", F.current_timestamp()
     )
     stored = wh.read("source_business_day_status") if wh.exists("source_business_day_status") else None
-    merged = upsert(stored, batch, ["business_date"]).drop("change_type")
-    wh.replace("source_business_day_status", merged)
+    wh.replace("source_business_day_status", upsert(stored, batch, ["business_date"]).drop("change_type").coalesce(1))
     return wh.read("source_business_day_status")
 
 
@@ -288,7 +419,7 @@ def _control(wh: Warehouse) -> Row | None:
 
 
 def _write_control(wh: Warehouse, current: Row | None = None, **values) -> None:
-    """Rewrite the one control row with ``values`` changed; built on the driver, so no self-read.
+    """Store the one control row with ``values`` changed.
 
     ``current`` is the stored row when the caller has just read it.
     """
@@ -298,13 +429,13 @@ def _write_control(wh: Warehouse, current: Row | None = None, **values) -> None:
     if current is not None:
         row.update(current.asDict())
     row.update(values)
-    row["updated_at"] = dt.datetime.now()
-    wh.replace("etl_control", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_control"]), materialise=False)
+    row["updated_at"] = dt.datetime.now(dt.timezone.utc)
+    wh.replace("etl_control", one_row(wh.spark, TABLE_SCHEMAS["etl_control"], row))
 
 
 def _run_row(**values) -> dict:
     row = {f.name: None for f in TABLE_SCHEMAS["etl_run_log"].fields}
-    row.update({c: 0 for c in COUNT_COLUMNS})
+    row.update({c: 0 for c in COUNT_COLUMNS}, revision=1)
     row.update(values)
     return row
 
@@ -314,16 +445,25 @@ def _append_run(wh: Warehouse, **values) -> dict:
     log = wh.read("etl_run_log")
     run_id = int(log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
     row = _run_row(**{**values, "run_id": run_id, "started_at": values.get("started_at") or _now()})
-    wh.append("etl_run_log", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_run_log"]))
+    wh.append("etl_run_log", one_row(wh.spark, TABLE_SCHEMAS["etl_run_log"], row))
     return row
 
 
-def _finish_run(wh: Warehouse, run: dict, status: str, message: str | None, counts: LoadCounts | None = None) -> None:
-    """Replace the run's own partition of the log with its final state."""
-    row = dict(run, status=status, message=message, finished_at=_now())
-    if counts is not None:
-        row.update(counts.as_row())
-    wh.replace_partitions("etl_run_log", wh.spark.createDataFrame([row], TABLE_SCHEMAS["etl_run_log"]), materialise=False)
+def _finish_run(wh: Warehouse, run: dict, status: str, message: str | None, counts: dict | None = None) -> None:
+    """Log a new state of the run; its earlier states stay in the log's files."""
+    run.update(counts or {}, status=status, message=message, finished_at=_now(), revision=run["revision"] + 1)
+    wh.append("etl_run_log", one_row(wh.spark, TABLE_SCHEMAS["etl_run_log"], run))
+
+
+@contextmanager
+def _failure_logged(wh: Warehouse, run: dict):
+    """Log the run FAILED if any step inside fails, and leave the mark where it is."""
+    try:
+        yield
+    except Exception as exc:
+        _finish_run(wh, run, "FAILED", str(exc))
+        _write_control(wh, last_status="FAILED", last_message=str(exc))
+        raise
 
 
 def run_rows(wh: Warehouse, first_run: int, last_run: int | None = None) -> DataFrame:
@@ -383,17 +523,12 @@ def initial_load(
         wh, pipeline_name=pipeline, requested_from_date=first, requested_to_date=end,
         loaded_from_date=first, loaded_to_date=end, status="RUNNING", message="initial load",
     )
-    run_id = run["run_id"]
-    try:
+    with _failure_logged(wh, run):
         counts = load_range(wh, sources, first, end)
-    except Exception as exc:
-        _finish_run(wh, run, "FAILED", str(exc))
-        _write_control(wh, last_status="FAILED", last_message=str(exc))
-        raise
-    _finish_run(wh, run, "SUCCESS", f"loaded {first} to {end}", counts)
-    _write_control(wh, last_loaded_date=end, closed_until_date=end, last_status="SUCCESS",
-                   last_message=f"initial load of {first} to {end}")
-    return run_rows(wh, run_id, run_id)
+        _finish_run(wh, run, "SUCCESS", f"loaded {first} to {end}", counts.as_row())
+        _write_control(wh, last_loaded_date=end, closed_until_date=end, last_status="SUCCESS",
+                       last_message=f"initial load of {first} to {end}")
+    return run_rows(wh, run["run_id"], run["run_id"])
 
 
 def closed_window(control: Row, as_of, last_source_date: dt.date) -> tuple[dt.date, dt.date, dt.date]:
@@ -407,38 +542,37 @@ def closed_window(control: Row, as_of, last_source_date: dt.date) -> tuple[dt.da
     return closed_until, start, end
 
 
-def refresh_closed_days(
-    wh: Warehouse, sources: Sources, as_of, merge_dimensions: bool = True, rebuild_status: bool = True
-) -> DataFrame:
+def refresh_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
     """Load up to ``batch_days`` closed days after the mark, or log a skipped run.
 
     ``closed_until = min(date(as_of - delay) - 1 day, last source departure date)``.
-    A failure is logged FAILED and leaves the mark where it was; the error is
-    raised again. Returns the appended run-log row. A caller running several
-    refreshes over one source snapshot may merge dimensions and rebuild the
-    day status only once (``merge_dimensions``, ``rebuild_status``).
+    A failure of any step is logged FAILED and leaves the mark where it was; the
+    error is raised again. Returns the appended run-log row.
     """
-    run_id, _ = _refresh(wh, sources, as_of, merge_dimensions, rebuild_status)
+    run_id = _refresh(wh, sources, as_of, every_window=False)
     return run_rows(wh, run_id, run_id)
 
 
-def _refresh(
-    wh: Warehouse, sources: Sources, as_of, merge_dimensions: bool, rebuild_status: bool,
-    last_source: dt.date | None = None, prepared: tuple[DataFrame, DataFrame] | None = None,
-) -> tuple[int, str]:
-    """One closed-day refresh; returns the run id and its status.
+def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
+    """Bring the warehouse level with all days closed at ``as_of``; returns the appended runs in order.
 
-    ``last_source`` is the last source departure date when the caller has
-    already computed it for this source snapshot, and ``prepared`` what
-    ``_prepare_waiting`` returned for it.
+    The log and the control row end as after refreshing at that ``as_of`` until a
+    run is skipped, but all waiting days are loaded in one pass over the sources.
     """
+    first = _refresh(wh, sources, as_of, every_window=True)
+    if run_rows(wh, first, first).first()["status"] != "SKIPPED":
+        _refresh(wh, sources, as_of, every_window=True)
+    return run_rows(wh, first)
+
+
+def _refresh(wh: Warehouse, sources: Sources, as_of, every_window: bool) -> int:
+    """Load the next window of closed days, or every waiting one; returns the first run's id."""
     control = _control(wh)
     if control is None:
         raise LoadRejected("no control row: run the initial load first")
     if control["batch_days"] is None or int(control["batch_days"]) < 1:
         raise LoadRejected("batch_days must be at least 1")
-    if last_source is None:
-        _, last_source = _source_dates(sources)
+    _, last_source = _source_dates(sources)
     if last_source is None:
         raise LoadRejected("the flight source is empty")
     as_of = as_timestamp(as_of)
@@ -452,57 +586,60 @@ def _refresh(
         rebuild_business_day_status(wh, sources, as_of, delay)
         _write_control(wh, current=control, as_of=as_of, closed_until_date=closed_until, last_status="SKIPPED",
                        last_message="no closed day waiting")
-        return run_id, "SKIPPED"
-    run = _append_run(
-        wh, pipeline_name=pipeline, requested_from_date=start, requested_to_date=closed_until,
-        loaded_from_date=start, loaded_to_date=end, status="RUNNING", message="refresh",
+        return run_id
+    windows = [(start, end)]
+    while every_window and end < closed_until:
+        start, end = end + dt.timedelta(days=1), min(closed_until, end + dt.timedelta(days=int(control["batch_days"])))
+        windows.append((start, end))
+    first_run = run = _append_run(
+        wh, pipeline_name=pipeline, requested_from_date=windows[0][0], requested_to_date=closed_until,
+        loaded_from_date=windows[0][0], loaded_to_date=windows[0][1], status="RUNNING", message="refresh",
     )
-    run_id = run["run_id"]
-    try:
-        flight, measures = prepared or (sources.flight, None)
-        counts = load_range(wh, sources.with_table("flight", flight), start, end, merge_dimensions, measures)
-    except Exception as exc:
-        _finish_run(wh, run, "FAILED", str(exc))
-        _write_control(wh, current=control, last_status="FAILED", last_message=str(exc))
-        raise
-    if rebuild_status:
+    with _failure_logged(wh, run):
+        loaded = load_range(wh, sources, windows[0][0], end)
+        counts = [loaded.as_row()] if len(windows) == 1 else _window_counts(wh, windows)
         rebuild_business_day_status(wh, sources, as_of, delay)
-    _finish_run(wh, run, "SUCCESS", f"loaded {start} to {end}", counts)
-    _write_control(wh, current=control, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end,
-                   last_status="SUCCESS", last_message=f"loaded {start} to {end}")
-    return run_id, "SUCCESS"
-
-
-def _prepare_waiting(wh: Warehouse, sources: Sources, start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Flights departing in ``[start, end]`` in order of departure, and the bookings summed per flight, written once."""
-    waiting = sources.flight.where(date_in_window(F.col("departure"), start, end)).sort("departure")
-    written = []
-    for name, rows in (("waiting-flights", waiting), ("booking-measures", facts.booking_measures(sources.booking))):
-        path = new_scratch_dir(wh.spark, name)
-        rows.write.parquet(path)
-        written.append(wh.spark.read.schema(rows.schema).parquet(path))
-    return written[0], written[1]
-
+    for (start, end), rows in zip(windows, counts, strict=True):
+        message = f"loaded {start} to {end}"
+        if start > windows[0][0]:
+            run = _run_row(**{**run, "run_id": run["run_id"] + 1, "requested_from_date": start, "loaded_from_date": start,
+                              "loaded_to_date": end, "started_at": _now(), "revision": 0})
+        with _failure_logged(wh, run):
+            _finish_run(wh, run, "SUCCESS", message, rows)
+            _write_control(wh, current=control, as_of=as_of, closed_until_date=closed_until, last_loaded_date=end,
+                           last_status="SUCCESS", last_message=message)
+    return first_run["run_id"]
+
+
+def _window_counts(wh: Warehouse, windows: list[tuple[dt.date, dt.date]]) -> list[dict]:
+    """What loading the windows one after the other adds to each fact, from the facts that now hold them all.
+
+    A flight changes the traffic of its origin on the day it departs and of its
+    destination on the day it arrives, so a window changes as many traffic rows
+    as its flights touch.
+    """
+    lo, hi, days = date_key_of(windows[0][0]), date_key_of(windows[-1][1]), (windows[0][1] - windows[0][0]).days + 1
 
-def catch_up_closed_days(wh: Warehouse, sources: Sources, as_of) -> DataFrame:
-    """Refresh at one ``as_of`` until a run is skipped; returns the appended runs in order.
+    def numbered(name: str, col: str) -> DataFrame:
+        number = F.floor(F.datediff(key_to_date(F.col(col)), F.lit(windows[0][0])) / days)
+        return wh.read(name).where(F.col(col).between(lo, hi)).withColumn("window", number)
 
-    The first run reads the sources themselves, which also adds routes of late
-    flights. If more than one run waits after it, their flights and bookings
-    are prepared together, so that no further run scans all bookings.
-    """
-    first = prepared = None
-    _, last_source = _source_dates(sources)
-    status = None
-    while status != "SKIPPED":
-        run_id, status = _refresh(wh, sources, as_of, merge_dimensions=first is None, rebuild_status=False,
-                                  last_source=last_source, prepared=prepared)
-        if first is None:
-            first = run_id
-            closed_until, start, end = closed_window(_control(wh), as_of, last_source)
-            if end < closed_until:
-                prepared = _prepare_waiting(wh, sources, start, closed_until)
-    return run_rows(wh, first)
+    flights = numbered("fact_flight", "departure_date_key")
+    ends = F.array(
+        F.struct(F.col("departure_date_key").alias("date"), F.col("from_airport_id").alias("airport")),
+        F.struct(F.col("arrival_date_key").alias("date"), F.col("to_airport_id").alias("airport")),
+    )
+    loaded = {
+        "rows_fact_flight": flights,
+        "rows_fact_booking_by_flight": numbered("fact_booking_by_flight", "departure_date_key"),
+        "rows_fact_daily_airport_traffic": flights.select("window", F.explode(ends)).distinct(),
+        "rows_fact_weather": numbered("fact_weather", "date_key"),
+    }
+    rows = reduce(DataFrame.unionByName, [df.select("window", F.lit(name).alias("name")) for name, df in loaded.items()])
+    counts = [dict.fromkeys(COUNT_COLUMNS, 0) for _ in windows]
+    for r in rows.groupBy("window", "name").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r["window"]][r["name"]] = r["n"]
+    return counts
 
 
 def mark_stopped_run_failed(wh: Warehouse) -> int | None:

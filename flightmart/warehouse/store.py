@@ -1,19 +1,22 @@
 """The warehouse on Parquet: one folder per table, facts partitioned by date key.
 
-Writes use Spark's own modes only: append for insert-only tables, dynamic
-partition overwrite for facts whose window partitions are rebuilt, and
-overwrite for the small dimension and control tables. A table that is
-rewritten from its own contents is first materialised with a reliable
-checkpoint, because overwriting a path while reading it would empty it.
+Writes use Spark's own modes only: append for insert-only tables and dynamic
+partition overwrite for facts whose window partitions are rebuilt. The small
+tables that are replaced whole are never overwritten: each new state is a
+version folder of its own, and readers take the newest one that was finished.
+A write that stops midway therefore leaves the previous state in place, and a
+reader keeps the state it started with.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from flightmart.session import checkpoint_root
+from flightmart.session import checkpoint_root, hadoop_path, path_exists
 
 L, I, S, D = T.LongType(), T.IntegerType(), T.StringType(), T.DateType()
 TSN, TS, B = T.TimestampNTZType(), T.TimestampType(), T.BooleanType()
@@ -81,14 +84,21 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("pipeline_name", S), ("started_at", TSN), ("finished_at", TSN), ("requested_from_date", D),
         ("requested_to_date", D), ("loaded_from_date", D), ("loaded_to_date", D), ("status", S), ("message", S),
         ("rows_fact_flight", L), ("rows_fact_booking_by_flight", L), ("rows_fact_daily_airport_traffic", L),
-        ("rows_fact_weather", L), ("run_id", L),
+        ("rows_fact_weather", L), ("run_id", L), ("revision", I),
     ),
+    # The arrival dates that flights of one departure date reach, so that a load
+    # finds the departure partitions whose flights arrive on a date it rebuilds.
+    "flight_arrival_span": _schema(("departure_date_key", I), ("first_arrival_key", I), ("last_arrival_key", I)),
 }
 
 WAREHOUSE_TABLES = tuple(TABLE_SCHEMAS)
 
+# Small tables replaced whole, kept as versions.
+VERSIONED_TABLES = frozenset(
+    ("dim_airport", "dim_airline", "dim_airplane", "etl_control", "source_business_day_status", "flight_arrival_span")
+)
+
 PARTITION_COLUMN = {
-    "etl_run_log": "run_id",
     "fact_flight": "departure_date_key",
     "fact_booking_by_flight": "departure_date_key",
     "fact_daily_airport_traffic": "date_key",
@@ -96,8 +106,21 @@ PARTITION_COLUMN = {
 }
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def one_row(spark: SparkSession, schema: T.StructType, row: dict) -> DataFrame:
+    """A single row made of literals, which needs no Python worker to be written."""
+
+    def literal(value) -> F.Column:
+        return F.lit(str(value) if isinstance(value, dt.date) else value)
+
+    return spark.range(0, 1, 1, 1).select(*[literal(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Warehouse:
-    """Access to the twelve warehouse tables under one root folder."""
+    """Access to the warehouse tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -107,20 +130,38 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> list[str]:
+        """Version folders of ``name``, oldest first, unfinished ones included."""
+        if not path_exists(self.spark, self.path(name)):
+            return []
+        files, folder = hadoop_path(self.spark, self.path(name))
+        return sorted(status.getPath().getName() for status in files.listStatus(folder))
+
+    def _stored_at(self, name: str) -> str | None:
+        """The folder that holds the present rows of ``name``; None when it was never written."""
+        if name not in VERSIONED_TABLES:
+            return self.path(name) if path_exists(self.spark, self.path(name)) else None
+        for version in reversed(self._versions(name)):
+            if path_exists(self.spark, f"{self.path(name)}/{version}/_SUCCESS"):
+                return f"{self.path(name)}/{version}"
+        return None
+
     def read(self, name: str) -> DataFrame:
-        """The stored rows of ``name``; an empty frame of its schema when never written."""
-        schema = TABLE_SCHEMAS[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        """The stored rows of ``name``; an empty frame of its schema when never written.
+
+        Of the run log, each run's latest state.
+        """
+        schema, path = TABLE_SCHEMAS[name], self._stored_at(name)
+        if path is None:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(path)
+        if name == "etl_run_log":
+            state = F.struct("revision", *[c for c in rows.columns if c not in ("run_id", "revision")])
+            return rows.groupBy("run_id").agg(F.max(state).alias("state")).select("run_id", "state.*").select(*rows.columns)
+        return rows
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
+        return self._stored_at(name) is not None
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
@@ -137,6 +178,13 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame, materialise: bool = True) -> None:
         """Replace the whole table with ``df``, which may be derived from the table itself."""
+        if name in VERSIONED_TABLES:
+            last = self._versions(name)[-1:] or ["v00000000"]
+            version = f"v{int(last[0][1:]) + 1:08d}"
+            # The marker file that Spark writes last tells a finished version.
+            marked = self._writer(name, df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            marked.save(f"{self.path(name)}/{version}")
+            return
         if materialise:
             df = df.checkpoint(eager=True)
         (
@@ -157,9 +205,16 @@ class Warehouse:
             .save(self.path(name))
         )
 
+    def empty_partition(self, name: str, key: int) -> None:
+        """Leave one date partition with no rows; other partitions stay."""
+        part = PARTITION_COLUMN[name]
+        fields = [f for f in TABLE_SCHEMAS[name].fields if f.name != part]
+        nothing = no_rows(self.spark, T.StructType(fields))
+        nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={key}")
+
     def empty(self, name: str) -> None:
         """Leave ``name`` with no rows (its folder holds only an empty table)."""
-        self.replace(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]), materialise=False)
+        self.replace(name, no_rows(self.spark, TABLE_SCHEMAS[name]), materialise=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in WAREHOUSE_TABLES}

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from functools import lru_cache
 
 from flightmart.sources.scan import Sources
 from flightmart.sources.schemas import SOURCE_SCHEMAS
@@ -47,6 +48,12 @@ WEATHER = [
 ]
 
 
+@lru_cache(maxsize=None)
+def _table(spark, name, rows):
+    """The rows as a stored table, which is faster to read many times than rows held by Python."""
+    return spark.createDataFrame(list(rows), SOURCE_SCHEMAS[name]).coalesce(1).checkpoint()
+
+
 def golden_sources(spark, flights=None, bookings=None, airports=None, weather=None) -> Sources:
     rows = {
         "airport": airports or AIRPORTS,
@@ -58,4 +65,4 @@ def golden_sources(spark, flights=None, bookings=None, airports=None, weather=No
         "booking": BOOKINGS if bookings is None else bookings,
         "weatherdata": WEATHER if weather is None else weather,
     }
-    return Sources(**{t: spark.createDataFrame(r, SOURCE_SCHEMAS[t]) for t, r in rows.items()})
+    return Sources(**{t: _table(spark, t, tuple(r)) for t, r in rows.items()})
