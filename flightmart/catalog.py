@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import add_months
 from flightmart.operators import facts as facts_ops
 from flightmart.plans import analytics as A
+from flightmart.plans import booking_history as B
 from flightmart.plans import network as N
+from flightmart.plans import operations as O
 from flightmart.plans import quality as Q
 from flightmart.plans import reports as R
 from flightmart.session import apply_job_conf, files_state, new_scratch_dir
 from flightmart.sources.ingest import ingest_sources as ingest_job
-from flightmart.sources.scan import Sources, flights_in_window as window_rows, source_scan
+from flightmart.sources.scan import Sources, flights_in_window as window_rows, read_source, source_scan
 from flightmart.warehouse import jobs
 from flightmart.warehouse.publish import publish_reports as publish_job
 from flightmart.warehouse.store import Warehouse
@@ -35,6 +37,9 @@ from flightmart.streaming.common import drain, drain_batches, read_stream
 # Day zero of the booking-trend x axis.
 TREND_ORIGIN = dt.date(2015, 6, 1)
 
+# The month that departures are forecast for; all earlier dates are learned from.
+FORECAST_DATES = (dt.date(2015, 8, 1), dt.date(2015, 8, 31))
+
 # Loaded warehouses by session, source folder, state of its files and kind of load.
 _STATES: dict[tuple, Warehouse] = {}
 
@@ -281,6 +286,63 @@ def min_hops_from_hub(spark, source_dir):
     return N.min_hops_from_hub(full_load(spark, source_dir).read("fact_flight"))
 
 
+# ---------------------------------------------------------------- booking history
+
+
+def settle_bookings(spark, source_dir):
+    """The table of current bookings at their latest price, written anew."""
+    booking = sources(spark, source_dir).booking
+    events = read_source(spark, source_dir, "booking_event")
+    return B.store_current_bookings(booking, events, new_scratch_dir(spark, "current-bookings"))
+
+
+def closed_day_revenue_restatement(spark, source_dir):
+    """Each departure day's revenue when the day closed and as known now."""
+    events = read_source(spark, source_dir, "booking_event")
+    ff = full_load(spark, source_dir).read("fact_flight")
+    return B.closed_day_revenue_restatement(sources(spark, source_dir).booking, events, ff)
+
+
+def booking_lead_days(spark, source_dir):
+    """How many days ahead the bookings of each flight were made."""
+    events = read_source(spark, source_dir, "booking_event")
+    ff = full_load(spark, source_dir).read("fact_flight")
+    return B.booking_lead_days(sources(spark, source_dir).booking, events, ff)
+
+
+# ---------------------------------------------------------------- airport and fleet operations
+
+
+def departure_weather(spark, source_dir):
+    """The weather at each flight's origin when it departed."""
+    stations = read_source(spark, source_dir, "weather_station")
+    ff = full_load(spark, source_dir).read("fact_flight")
+    return O.departure_weather(ff, sources(spark, source_dir).weatherdata, stations)
+
+
+def airport_weather_traffic(spark, source_dir):
+    """Each airport's daily traffic beside the weather of the day."""
+    stations = read_source(spark, source_dir, "weather_station")
+    traffic = full_load(spark, source_dir).read("fact_daily_airport_traffic")
+    return O.airport_weather_traffic(traffic, sources(spark, source_dir).weatherdata, stations)
+
+
+def transfer_passengers(spark, source_dir):
+    """How many arriving travellers change to an onward flight, per airport."""
+    ff = full_load(spark, source_dir).read("fact_flight")
+    return O.transfer_passengers(sources(spark, source_dir).booking, ff)
+
+
+def airplane_rotation_conflicts(spark, source_dir):
+    """Consecutive flights that one airplane cannot fly as scheduled."""
+    return O.airplane_rotation_conflicts(full_load(spark, source_dir).read("fact_flight"))
+
+
+def forecast_airport_departures(spark, source_dir):
+    """Daily departures per airport in August, forecast from the dates before."""
+    return O.forecast_airport_departures(full_load(spark, source_dir).read("fact_flight"), *FORECAST_DATES)
+
+
 # ---------------------------------------------------------------- reconciliation and quality
 
 

@@ -33,9 +33,9 @@ def split_hot_join(big: DataFrame, other: DataFrame, key: str, hot: DataFrame |
 
     ``other`` must hold at most one row per key (a fact or dimension keyed by
     ``key``), so its rows for the hot keys are no more than the hot keys
-    themselves. ``how`` is ``inner`` or ``left``.
+    themselves. ``how`` is ``inner`` or ``left``. The hot keys are found once, ahead of the join.
     """
-    hot = hot_keys(big, key) if hot is None else hot
+    hot = hot_keys(big, key).checkpoint() if hot is None else hot
     hot_ids = F.broadcast(hot.select(key))
     big_hot = big.join(hot_ids, key, "left_semi")
     big_cold = big.join(hot_ids, key, "left_anti")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from flightmart.sources.schemas import SOURCE_TABLES, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -37,7 +37,7 @@ class Sources:
 
 def check_schema(table: str, df: DataFrame) -> DataFrame:
     """Select the declared columns of ``table``; fail on a missing column or another type."""
-    declared = SOURCE_SCHEMAS[table]
+    declared = TABLE_SCHEMAS[table]
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -61,7 +61,7 @@ def read_source(spark: SparkSession, location: str, table: str, fmt: str = "parq
     path = f"{location.rstrip('/')}/{table}.{fmt}" if fmt in ("parquet", "orc") else f"{location.rstrip('/')}/{table}"
     reader = spark.read.format(fmt)
     if fmt in ("csv", "json"):
-        reader = reader.schema(SOURCE_SCHEMAS[table])
+        reader = reader.schema(TABLE_SCHEMAS[table])
         if fmt == "csv":
             reader = reader.option("header", "true")
     return check_schema(table, reader.load(path))

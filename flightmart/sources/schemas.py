@@ -80,6 +80,21 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
+# Tables that the loads do not read, but some reports do.
+REPORT_SCHEMAS: dict[str, T.StructType] = {
+    "booking_event": _fields(
+        ("booking_id", LONG, False),
+        ("recorded_at", TS_NTZ, False),
+        ("price", T.DecimalType(10, 2), False),
+    ),
+    "weather_station": _fields(
+        ("station", LONG, False),
+        ("airport_id", LONG, True),
+    ),
+}
+
+TABLE_SCHEMAS = SOURCE_SCHEMAS | REPORT_SCHEMAS
+
 # Natural key of each source table; flight, booking and weatherdata may repeat it.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "airport": ("airport_id",),

@@ -5,7 +5,7 @@ import pytest
 from flightmart import catalog
 from flightmart.oracle_check import compare_rows, duckdb_connection
 from flightmart.oracles import oracle_queries
-from flightmart.sources import SOURCE_TABLES
+from flightmart.sources.schemas import TABLE_SCHEMAS
 
 ORDERED = {"missing_flights_by_day", "monthly_revenue_trend"}
 NAMES = sorted(oracle_queries())
@@ -14,7 +14,7 @@ NAMES = sorted(oracle_queries())
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, data_dir):
     folder = f"{data_dir}/{request.param}"
-    return folder, duckdb_connection(folder, list(SOURCE_TABLES))
+    return folder, duckdb_connection(folder, list(TABLE_SCHEMAS))
 
 
 @pytest.mark.parametrize("name", NAMES)
