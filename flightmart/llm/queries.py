@@ -12,6 +12,7 @@ from flightmart.llm.exact_dedup import exact_duplicates
 from flightmart.llm.language_model import score_texts
 from flightmart.llm.length_buckets import pack_by_length
 from flightmart.llm.license_scan import scan_licenses
+from flightmart.llm.merge_automaton import decode_words, encode_words
 from flightmart.llm.near_dedup import near_duplicates
 from flightmart.llm.quality import score_quality, train_quality
 from flightmart.llm.sentencepiece_codec import decode_pieces, encode_pieces
@@ -78,3 +79,14 @@ def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each vector, its near copies of the same label and whether it is the one to keep."""
     return similar_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def document_word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = decode_words(encode_words(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer), tokenizer)
+    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
