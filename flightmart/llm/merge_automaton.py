@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.staging import use_text_batches
 
-# Distinct stretches without blanks that a worker remembers at once.
-REMEMBERED = 1_000_000
+# Distinct stretches without blanks, and arcs, that a worker remembers at once.
+REMEMBERED = 300_000
 # Characters that the tokenizer takes for white space; Python's own set has four more.
 BLANKS = r"\t-\r \x85\xa0  -     　"
 _NOT_BLANK = regex.compile(rf"[^{BLANKS}]+")
@@ -84,6 +84,8 @@ class MergeAutomaton:
 
         Every beginning of a word has one path too, so a single token is kept for each position.
         """
+        if len(self.arcs) > 2 * REMEMBERED:
+            self.arcs.clear()
         size, arcs, shift = len(word), self.arcs, len(self.made)
         last, came = [-1] * (size + 1), [0] * (size + 1)
         for start in range(size):
@@ -114,7 +116,7 @@ class MergeAutomaton:
 
 
 class WordTokenizer:
-    """Encodes and decodes as a tokenizer file with word ends says: lower case, no white space, bytes as letters."""
+    """Encodes as a tokenizer file with word ends says: lower case, no white space, bytes as letters."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -132,8 +134,6 @@ class WordTokenizer:
         self.automaton = MergeAutomaton(ids, [(a.replace("</w>", _END), b.replace("</w>", _END)) for a, b in merges])
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
         self.marks = {token[:2] for token in self.added}
-        labels = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.added.items()}
-        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)])
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = sorted({*range(256)} - {*shown})
         self.letters = "".join(chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256))
@@ -185,12 +185,6 @@ class WordTokenizer:
         offsets = ends[np.concatenate([[0], np.cumsum([len(parts) for parts in stretches])]).astype(np.int64)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The labels of each text's ids, with a blank between them; the file names no other way to join them."""
-        flat = ids.flatten()
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.labels.take(flat)), " ")
-
 
 @lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> WordTokenizer:
@@ -198,6 +192,15 @@ def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+@lru_cache(maxsize=1)
+def load_labels(path: str) -> pa.Array:
+    """The label of each token id of a tokenizer file."""
+    with open(path, encoding="utf-8") as f:
+        settings = json.load(f)
+    labels = {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+    return pa.array([labels.get(i) for i in range(max(labels) + 1)])
+
+
 def encode_words(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of each whole text, without added begin or end tokens: columns ``id_col`` and ``token_ids``.
 
@@ -221,15 +224,18 @@ def encode_words(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 def decode_words(tokens: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
     """``tokens`` with the text that its ids stand for in ``text_col``; no ids or null give an empty text.
 
-    The text keeps what the tokens keep: lower case, and a mark at the end of each word.
+    Labels are joined by a blank, as the tokenizer's library does when the file names no other way. The text
+    keeps what the tokens keep: lower case, and a mark at the end of each word.
     """
     schema = tokens.drop(text_col).withColumn(text_col, F.lit("")).schema
     use_text_batches(tokens.sparkSession)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        labels = load_labels(tokenizer_path)
         for batch in batches:
-            text = pc.fill_null(tokenizer.decode(pc.fill_null(batch.column(ids_col), pa.scalar([], pa.list_(pa.int32())))), "")
+            ids = pc.fill_null(batch.column(ids_col), pa.scalar([], pa.list_(pa.int32())))
+            labelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), labels.take(ids.flatten()))
+            text = pc.binary_join(labelled, " ")
             yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, text_col])
 
     return tokens.drop(text_col).mapInArrow(decoded, schema)
