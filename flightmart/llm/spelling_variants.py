@@ -27,9 +27,9 @@ from flightmart.llm.staging import stage, use_text_batches
 # Letters are counted in this many groups; letters of one group can only bring words nearer.
 DIMENSIONS = 32
 # Words that one task holds as a tree, and words in a box that is searched without splitting it further.
-TREE_WORDS, BOX_WORDS = 16_384, 48
+TREE_WORDS, BOX_WORDS = 65_536, 64
 # Pairs compared at once.
-_PAIRS = 1 << 19
+_PAIRS = 1 << 18
 
 _FOUND = "word string, n_near long, near_n long, near_word string"
 
@@ -60,6 +60,9 @@ class Words:
         self.letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), length)
         places = np.arange(len(words))[:, None] * DIMENSIONS + self.letters % DIMENSIONS
         self.counts = np.bincount(places.ravel(), minlength=len(words) * DIMENSIONS).reshape(len(words), DIMENSIONS).astype(np.int16)
+        # A bit for each letter that occurs, and one more if it does so again: words differ in no more bits than letters.
+        once_and_again = np.concatenate([self.counts > 0, self.counts > 1], axis=1)
+        self.bits = np.packbits(once_and_again, axis=1).view(np.uint64).ravel()
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -100,10 +103,10 @@ def near_pairs(asking: Words, tree: Words, reach: int) -> Iterator[tuple[np.ndar
                 boxes.append((inside[side], reaching[near], left[near], used | {letter}))
             continue
         for part in np.array_split(inside, math.ceil(len(inside) / 1024)):
-            step = max(1, _PAIRS // (len(part) * DIMENSIONS))
+            step = _PAIRS // len(part)
             for at in range(0, len(reaching), step):
                 some = reaching[at : at + step]
-                apart = np.abs(asking.counts[some][:, None] - tree.counts[part]).sum(axis=2)
+                apart = np.bitwise_count(asking.bits[some][:, None] ^ tree.bits[part])
                 a, b = np.nonzero(apart <= reach)
                 a, b = some[a], part[b]
                 if asking.letters.shape[1] <= tree.letters.shape[1]:
