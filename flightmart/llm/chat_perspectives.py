@@ -11,10 +11,11 @@ NARRATOR = "system"
 
 
 def _rendered(turn: Column, speaker: Column) -> Column:
-    """One turn with its header; marker openings inside a text are broken up."""
+    """One turn with its header; no text or name can hold a marker of its own."""
     name = F.coalesce(turn["role"], F.lit("unknown"))
+    shown = F.translate(name, "<|>\n\r", "(/)  ")
     header = (
-        F.when(name == NARRATOR, F.lit(NARRATOR)).when(name == speaker, F.lit("assistant")).otherwise(F.concat(F.lit("user name="), name))
+        F.when(name == NARRATOR, F.lit(NARRATOR)).when(name == speaker, F.lit("assistant")).otherwise(F.concat(F.lit("user name="), shown))
     )
     body = F.concat(F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|"), F.lit("< |")), F.lit("<|end|>\n"))
     head = F.concat(F.lit("<|"), header, F.lit("|>\n"))
@@ -43,6 +44,7 @@ def rotate_perspectives(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Dat
     included, which are the ones to train on. A dialogue of up to ``block_turns`` turns is
     one row; a longer one goes on in the next blocks, whose texts join up in order.
 
+    Marker openings inside a text are broken up, and brackets and bars of a speaker's name are replaced in its header.
     System turns are shown to everybody and are no participant. A null speaker is named
     unknown, a null text is empty. Rows repeated in full count once; equal turn numbers
     are ordered by speaker and text; rows without a turn number come first.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.staging import stage
+from flightmart.llm.token_counts import count_tokens
 
 # Longest sequence in tokens, number of buckets, and tokens per batch with padding.
 MAX_TOKENS = 2048
@@ -48,6 +49,7 @@ def bucket_bounds(counts: dict[int, int], buckets: int = BUCKETS) -> list[int]:
 
 def pack_by_length(
     docs: DataFrame,
+    tokenizer_path: str,
     max_tokens: int = MAX_TOKENS,
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
@@ -56,7 +58,7 @@ def pack_by_length(
 ) -> DataFrame:
     """Lay documents out in batches of sequences of similar length.
 
-    A token is a word between blanks. Texts longer than ``max_tokens`` go on in further
+    Tokens are those of the byte-level BPE file ``tokenizer_path``. Texts longer than ``max_tokens`` go on in further
     sequences, so nothing is cut off. Returns a row per sequence: ``id_col``, ``start_token``,
     ``n_tokens``, ``padded_to`` (its bucket's upper bound), ``batch_id`` and ``slot``. A
     batch holds sequences of one bucket and at most ``batch_tokens`` tokens with padding
@@ -65,12 +67,12 @@ def pack_by_length(
     Null and empty texts have no tokens and give no row. Rows that repeat an id, or have none,
     are laid out one by one. The histogram has at most ``max_tokens`` entries.
     """
-    n_words = F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"))
+    counted = count_tokens(docs, tokenizer_path, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("id"), "n_tokens")
     sequences = (
-        stage(docs.select(F.col(id_col).alias("id"), n_words.alias("words")), "word-counts")
-        .where("words > 0")
-        .select("id", "words", F.explode(F.sequence(F.lit(0), F.col("words") - 1, F.lit(max_tokens))).alias("start_token"))
-        .select("id", "start_token", F.least(F.lit(max_tokens), F.col("words") - F.col("start_token")).alias("n_tokens"))
+        stage(counted, "token-counts")
+        .where("n_tokens > 0")
+        .select("id", "n_tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(max_tokens).cast("long"))).alias("start_token"))
+        .select("id", "start_token", F.least(F.lit(max_tokens), F.col("n_tokens") - F.col("start_token")).cast("int").alias("n_tokens"))
     )
     counts = {r.n_tokens: r["count"] for r in sequences.groupBy("n_tokens").count().collect()}
     bounds = bucket_bounds(counts, buckets)

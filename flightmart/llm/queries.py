@@ -43,7 +43,7 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def length_bucket_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training batches of all documents, by length."""
-    return pack_by_length(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return pack_by_length(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def conversation_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:

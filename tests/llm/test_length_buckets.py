@@ -1,10 +1,16 @@
 import itertools
+import os
 import random
 from collections import defaultdict
 
+from tokenizers import Tokenizer
+
 from flightmart.llm.length_buckets import bucket_bounds, pack_by_length
 
 
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def padding(counts, bounds):
     return sum(n * (min(b for b in bounds if b >= length) - length) for length, n in counts.items())
 
@@ -25,8 +31,11 @@ def test_bounds_are_optimal():
 def test_sequences_cover_every_token_within_the_budget(docs):
     rng = random.Random(4)
     sizes = [0, 1, 5000, *[rng.randrange(1, 300) for _ in range(400)]]
-    texts = [None, *[" \n".join(["w"] * n) for n in sizes]]
-    got = pack_by_length(docs(texts), max_tokens=256, buckets=5, batch_tokens=1000).collect()
+    # The last text has no blanks.
+    texts = [None, *[" \n".join(["w"] * n) for n in sizes], "数据" * 2000]
+    library = Tokenizer.from_file(PATH)
+    sizes = [len(library.encode(t).ids) for t in texts[1:]]
+    got = pack_by_length(docs(texts), PATH, max_tokens=256, buckets=5, batch_tokens=1000).collect()
     covered, batches = defaultdict(list), defaultdict(list)
     for r in got:
         covered[r.doc_id].append((r.start_token, r.n_tokens))
@@ -41,4 +50,4 @@ def test_sequences_cover_every_token_within_the_budget(docs):
         assert len({r.padded_to for r in rows}) == 1 and all(r.n_tokens <= r.padded_to for r in rows)
         assert len(rows) * rows[0].padded_to <= 1000
         assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    assert pack_by_length(docs([])).count() == 0
+    assert pack_by_length(docs([]), PATH).count() == 0
