@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The remaining documents laid out in batches of similar length."""
-    return pack_by_length(docs)
+    """The remaining documents laid out in batches of a similar number of tokens."""
+    return pack_by_length(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
