@@ -3,8 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from flightmart.operators import facts
 from flightmart.plans.quality import FACT_COMPARE, compare_facts
 from flightmart.warehouse import jobs
 from flightmart.warehouse.store import Warehouse
@@ -88,5 +88,5 @@ def test_a_day_reads_only_the_partitions_that_reach_it(spark, tmp_path):
     wh, _ = _started(spark, tmp_path / "wh")
     assert jobs.partitions_touching(wh, [20150701]) == [20150630]
     assert jobs.partitions_touching(wh, [20150615]) == []
-    plan = wh.read("fact_flight").where(facts.F.col("departure_date_key").isin(jobs.partitions_touching(wh, [20150701])))
+    plan = wh.read("fact_flight").where(F.col("departure_date_key").isin(jobs.partitions_touching(wh, [20150701])))
     assert len(plan.inputFiles()) > 0 and "PartitionFilters: [isnotnull(departure_date_key" in plan._jdf.queryExecution().toString()
