@@ -327,6 +327,11 @@ def airport_weather_traffic(spark, source_dir):
     return O.airport_weather_traffic(traffic, sources(spark, source_dir).weatherdata, stations)
 
 
+def double_booked_seats(spark, source_dir):
+    """Seats held by several bookings of one flight."""
+    return O.double_booked_seats(sources(spark, source_dir).booking)
+
+
 def transfer_passengers(spark, source_dir):
     """How many arriving travellers change to an onward flight, per airport."""
     ff = full_load(spark, source_dir).read("fact_flight")

@@ -78,6 +78,20 @@ def airport_weather_traffic(traffic: DataFrame, weatherdata: DataFrame, weather_
     )
 
 
+def double_booked_seats(booking: DataFrame) -> DataFrame:
+    """Seats that at least two bookings hold on one flight, with their bookings and travellers.
+
+    Seats are compared in upper case without outer blanks; rows without a seat hold none. Copies and price
+    corrections of a booking count once. Distinct counts are split by booking first, so that one
+    flight with a large share of all bookings is spread over tasks.
+    """
+    seat = F.upper(F.trim("seat"))
+    held = booking.select("flight_id", seat.alias("seat"), "booking_id", "passenger_id").where("seat != ''")
+    return held.groupBy("flight_id", "seat").agg(
+        F.count_distinct("booking_id").alias("bookings"), F.count_distinct("passenger_id").alias("passengers")
+    ).where("bookings >= 2")
+
+
 def traveller_flights(booking: DataFrame, fact_flight: DataFrame) -> DataFrame:
     """Each traveller's loaded flights, once each, however many bookings they hold on one."""
     flights = fact_flight.select("flight_id", "from_airport_id", "to_airport_id", "departure_datetime", "arrival_datetime")

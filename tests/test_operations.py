@@ -54,6 +54,15 @@ def test_main_weather_of_several_stations(spark):
     ]
 
 
+def test_seats_held_twice(spark):
+    rows = [
+        (1, 7, "23c", 50), (1, 7, " 23C ", 50), (2, 7, "23C", 50), (3, 7, "23C", 51),
+        (4, 7, "1A", 52), (4, 7, "1a", 52), (5, 7, " ", 53), (6, 7, " ", 54), (7, 7, None, 55), (8, 7, None, 56), (9, 8, "1A", 57),
+    ]
+    booking = spark.createDataFrame(rows, "booking_id long, flight_id long, seat string, passenger_id long")
+    assert [tuple(r) for r in O.double_booked_seats(booking).collect()] == [(7, "23C", 3, 2)]
+
+
 def test_transfers_wait_at_most_a_day_at_the_same_airport(spark):
     flights = spark.createDataFrame(
         [
