@@ -30,7 +30,7 @@ from flightmart.llm.staging import use_text_batches
 # Distinct stretches without blanks, and arcs, that a worker remembers at once.
 REMEMBERED = 300_000
 # Characters that the tokenizer takes for white space; Python's own set has four more.
-BLANKS = r"\t-\r \x85\xa0  -     　"
+BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _NOT_BLANK = regex.compile(rf"[^{BLANKS}]+")
 _END = "\n"
 
@@ -205,7 +205,8 @@ def encode_words(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """Token ids of each whole text, without added begin or end tokens: columns ``id_col`` and ``token_ids``.
 
     A row per input row, whatever its id and however often it repeats. Null and empty texts have no ids.
-    Strings of special tokens inside a text are one token each, as the tokenizer's library has it.
+    Strings of special tokens inside a text are one token each, as the tokenizer's library has it. Letters that only the latest
+    Unicode version knows may be told from signs differently than in that library.
     """
     use_text_batches(docs.sparkSession)
 
