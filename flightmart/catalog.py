@@ -286,6 +286,12 @@ def min_hops_from_hub(spark, source_dir):
     return N.min_hops_from_hub(full_load(spark, source_dir).read("fact_flight"))
 
 
+def earliest_arrivals_from_hub(spark, source_dir):
+    """How soon each airport can be reached from the busiest one, starting as the first departure day begins."""
+    start = dt.datetime.combine(_span(spark, source_dir)[0], dt.time())
+    return N.earliest_arrivals_from_hub(full_load(spark, source_dir).read("fact_flight"), start)
+
+
 # ---------------------------------------------------------------- booking history
 
 
@@ -310,6 +316,13 @@ def booking_lead_days(spark, source_dir):
     return B.booking_lead_days(sources(spark, source_dir).booking, events, ff)
 
 
+def forecast_flight_bookings(spark, source_dir):
+    """Final bookings of each flight from August on, forecast from the bookings made before."""
+    events = read_source(spark, source_dir, "booking_event")
+    ff = full_load(spark, source_dir).read("fact_flight")
+    return B.forecast_flight_bookings(sources(spark, source_dir).booking, events, ff, FORECAST_DATES[0])
+
+
 # ---------------------------------------------------------------- airport and fleet operations
 
 
@@ -338,6 +351,12 @@ def transfer_passengers(spark, source_dir):
     return O.transfer_passengers(sources(spark, source_dir).booking, ff)
 
 
+def origin_destination_demand(spark, source_dir):
+    """Whole journeys of travellers between their first origin and last destination."""
+    ff = full_load(spark, source_dir).read("fact_flight")
+    return O.origin_destination_demand(sources(spark, source_dir).booking, ff)
+
+
 def airplane_rotation_conflicts(spark, source_dir):
     """Consecutive flights that one airplane cannot fly as scheduled."""
     return O.airplane_rotation_conflicts(full_load(spark, source_dir).read("fact_flight"))

@@ -7,9 +7,13 @@ summed before the flights are joined, since one flight may hold a large share of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.session import checkpoint_root
+
 
 def price_history(booking_event: DataFrame) -> DataFrame:
     """Each recorded price once, with the price before it (NULL for a booking's first)."""
@@ -100,15 +104,54 @@ def closed_day_revenue_restatement(
     )
 
 
+def _bookings_by_day(booking: DataFrame, booking_event: DataFrame, how: str) -> DataFrame:
+    """Per flight and date: how many of its bookings were made then, that is at their first event."""
+    made = booking_event.groupBy("booking_id").agg(F.to_date(F.min("recorded_at")).alias("made_on"))
+    return _booked_flights(booking).join(made, "booking_id", how).groupBy("flight_id", "made_on").agg(F.count(F.lit(1)).alias("bookings"))
+
+
 def booking_lead_days(booking: DataFrame, booking_event: DataFrame, fact_flight: DataFrame) -> DataFrame:
     """Per flight and number of days before departure: how many bookings were made then.
 
-    A booking is made at its first event; days are negative after departure and NULL
-    for bookings without events. Each booking counts once per flight.
+    Days are negative after departure and NULL for bookings without events. Each booking
+    counts once per flight.
     """
-    made = booking_event.groupBy("booking_id").agg(F.to_date(F.min("recorded_at")).alias("made_on"))
-    per_day = _booked_flights(booking).join(made, "booking_id", "left").groupBy("flight_id", "made_on").agg(
-        F.count(F.lit(1)).alias("bookings")
-    )
+    per_day = _bookings_by_day(booking, booking_event, "left")
     days = F.datediff(F.to_date("departure_datetime"), "made_on")
     return fact_flight.join(per_day, "flight_id").select("flight_id", days.alias("days_before_departure"), "bookings")
+
+
+def forecast_flight_bookings(booking: DataFrame, booking_event: DataFrame, fact_flight: DataFrame, today: dt.date) -> DataFrame:
+    """How many bookings each flight departing from ``today`` on will have in the end, as known when ``today`` begins.
+
+    Flights that have departed show which share of all bookings is made by so many days
+    before departure. A coming flight's bookings so far, over that share, give its
+    final number. Few bookings are weak evidence, so a typical flight's number is mixed in (the
+    mean of a gamma posterior whose prior is worth one booking); a flight without
+    bookings thus expects a few. Nothing recorded from ``today`` on enters the forecast.
+
+    ``final_bookings`` are those of the whole history, to judge the forecast by.
+    Bookings without events are left out.
+    """
+    checkpoint_root(fact_flight.sparkSession)
+    departs = F.to_date("departure_datetime").alias("departs")
+    flights = fact_flight.select("flight_id", "departure_datetime", departs)
+    per_day = _bookings_by_day(booking, booking_event, "inner").checkpoint()
+    known = F.col("made_on") < F.lit(today)
+
+    departed = flights.where(F.col("departs") < F.lit(today))
+    ahead = F.datediff("departs", "made_on")
+    pace = departed.join(per_day.where(known), "flight_id").groupBy(ahead.alias("ahead")).agg(F.sum("bookings").alias("n")).collect()
+    total = sum(day["n"] for day in pace)
+    typical = total / max(departed.count(), 1)
+
+    coming = flights.where(F.col("departs") >= F.lit(today)).join(per_day, "flight_id", "left").groupBy("flight_id", "departure_datetime").agg(
+        F.coalesce(F.sum(F.when(known, F.col("bookings"))), F.lit(0)).alias("booked_so_far"),
+        F.coalesce(F.sum("bookings"), F.lit(0)).alias("final_bookings"),
+    )
+    # One value per day ahead at which any booking was ever made; none is made earlier still.
+    shares = [sum(day["n"] for day in pace if day["ahead"] > k) / total for k in range(max((d["ahead"] for d in pace), default=0))] if total else []
+    days = F.datediff(F.to_date("departure_datetime"), F.lit(today))
+    share = F.coalesce(F.get(F.array(*map(F.lit, shares)), days), F.lit(0.0)) if shares else F.lit(0.0)
+    still = (1 - share) * (F.col("booked_so_far") + 1) / (share + 1 / typical) if typical else F.lit(0.0)
+    return coming.withColumn("predicted_bookings", F.col("booked_so_far") + still)

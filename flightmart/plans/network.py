@@ -4,11 +4,12 @@ Each iteration is a join of the current per-airport values with the route
 edges and an aggregate by airport. Lineage is cut with reliable checkpoints
 (``spark.checkpoint.dir``) so a lost executor recomputes one step, not the
 whole history. The iteration counts are bounded by the network's diameter
-(components, hops) or by the convergence rate 0.85 (hub rank).
+(components, hops), the flights of the longest soonest way (earliest arrivals) or by the convergence rate 0.85 (hub rank).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from flightmart.session import checkpoint_root
 
+# Airports left from are broadcast up to this many; more are shuffled.
+BROADCAST_AIRPORTS = 1_000_000
+
 
 def _nodes(fact_flight: DataFrame) -> DataFrame:
     ends = fact_flight.select(F.col("from_airport_id").alias("airport_id")).unionByName(
@@ -140,3 +144,37 @@ def min_hops_from_hub(fact_flight: DataFrame, source: int | None = None) -> Data
         reached = reached.unionByName(step.select("airport_id", F.lit(hop).alias("hops"))).checkpoint()
         frontier = step
     return reached
+
+
+def earliest_arrivals_from_hub(fact_flight: DataFrame, start: dt.datetime, source: int | None = None) -> DataFrame:
+    """When a traveller who is at the busiest origin at ``start`` can be at each airport at the earliest.
+
+    ``flights`` is the fewest flights that get them there at that time. A flight can be taken from the
+    moment of its departure; those that arrive before they depart are left out.
+
+    Step k finds what k flights can improve. Only airports that the step before
+    reached sooner are left from again, and only by flights that were not in reach until then.
+    """
+    spark = fact_flight.sparkSession
+    checkpoint_root(spark)
+    source = busiest_origin(fact_flight) if source is None else source
+    schema = "airport_id bigint, earliest_arrival timestamp_ntz, flights int"
+    if source is None:
+        return spark.createDataFrame([], schema)
+    timetable = fact_flight.where("arrival_datetime >= departure_datetime").select(
+        F.col("from_airport_id").alias("src"), F.col("to_airport_id").alias("airport_id"), "departure_datetime", "arrival_datetime"
+    )
+    reached = spark.createDataFrame([(source, start, 0)], schema).checkpoint()
+    frontier, airports = reached.select("airport_id", F.col("earliest_arrival").alias("at"), F.lit(None).cast("timestamp_ntz").alias("until")), 1
+    for k in count(1):
+        ready = frontier.withColumnRenamed("airport_id", "src")
+        ready = F.broadcast(ready) if airports <= BROADCAST_AIRPORTS else ready
+        in_reach = (F.col("departure_datetime") >= F.col("at")) & (F.col("until").isNull() | (F.col("departure_datetime") < F.col("until")))
+        arrivals = timetable.join(ready, "src").where(in_reach).groupBy("airport_id").agg(F.min("arrival_datetime").alias("at"))
+        sooner = arrivals.join(reached.select("airport_id", F.col("earliest_arrival").alias("until")), "airport_id", "left")
+        frontier = sooner.where("until is null or at < until").checkpoint()
+        airports = frontier.count()
+        if airports == 0:
+            return reached
+        improved = frontier.select("airport_id", F.col("at").alias("earliest_arrival"), F.lit(k).alias("flights"))
+        reached = reached.join(frontier, "airport_id", "left_anti").unionByName(improved).checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import key_to_date
@@ -92,32 +92,59 @@ def double_booked_seats(booking: DataFrame) -> DataFrame:
     ).where("bookings >= 2")
 
 
+def _in_order_flown() -> WindowSpec:
+    return Window.partitionBy("passenger_id").orderBy("departure_datetime", "flight_id")
+
+
 def traveller_flights(booking: DataFrame, fact_flight: DataFrame) -> DataFrame:
     """Each traveller's loaded flights, once each, however many bookings they hold on one."""
     flights = fact_flight.select("flight_id", "from_airport_id", "to_airport_id", "departure_datetime", "arrival_datetime")
     return split_hot_join(booking.select("passenger_id", "flight_id").distinct(), flights, "flight_id")
 
 
-def transfer_passengers(booking: DataFrame, fact_flight: DataFrame, max_hours: int = 24) -> DataFrame:
-    """Per airport: arriving travellers and how many of them fly on from there.
+def _itineraries(booking: DataFrame, fact_flight: DataFrame, max_hours: int) -> DataFrame:
+    """``traveller_flights``, each with ``flies_on``: the traveller's next flight continues from where this one arrives.
 
-    A traveller transfers when their next flight leaves from the same airport, not before
-    the arrival and at most ``max_hours`` after it.
+    It does so when it leaves from the same airport, not before the arrival and at
+    most ``max_hours`` after it.
     """
-    later = Window.partitionBy("passenger_id").orderBy("departure_datetime", "flight_id")
-    upcoming = F.lead(F.struct("from_airport_id", "departure_datetime")).over(later)
-    arrivals = traveller_flights(booking, fact_flight).withColumn("next", upcoming)
+    upcoming = F.lead(F.struct("from_airport_id", "departure_datetime")).over(_in_order_flown())
     wait_ends = F.col("arrival_datetime") + F.make_dt_interval(hours=F.lit(max_hours))
-    transfers = (F.col("next.from_airport_id") == F.col("to_airport_id")) & F.col("next.departure_datetime").between(
+    flies_on = (F.col("next.from_airport_id") == F.col("to_airport_id")) & F.col("next.departure_datetime").between(
         F.col("arrival_datetime"), wait_ends
     )
-    counts = arrivals.groupBy(F.col("to_airport_id").alias("airport_id")).agg(
-        F.count(F.lit(1)).alias("arriving_passengers"), F.count_if(transfers).alias("transfer_passengers")
+    flights = traveller_flights(booking, fact_flight).withColumn("next", upcoming)
+    return flights.withColumn("flies_on", F.coalesce(flies_on, F.lit(False))).drop("next")
+
+
+def transfer_passengers(booking: DataFrame, fact_flight: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Per airport: arriving travellers and how many of them fly on from there within ``max_hours``."""
+    counts = _itineraries(booking, fact_flight, max_hours).groupBy(F.col("to_airport_id").alias("airport_id")).agg(
+        F.count(F.lit(1)).alias("arriving_passengers"), F.count_if("flies_on").alias("transfer_passengers")
     )
     share = half_up_pct(F.col("transfer_passengers"), F.col("arriving_passengers")).cast("double")
     return counts.withColumn("transfer_pct", share)
 
 
+def origin_destination_demand(booking: DataFrame, fact_flight: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Per pair of airports: journeys from the first to the second, changes of flight included.
+
+    A journey is a longest run of a traveller's flights of which each continues the one
+    before; see ``transfer_passengers`` for when it does. ``direct_journeys`` have one
+    flight, and ``travellers`` are counted once per pair.
+    """
+    begins = ~F.coalesce(F.lag("flies_on").over(_in_order_flown()), F.lit(False))
+    flights = _itineraries(booking, fact_flight, max_hours).withColumn("begins", begins)
+    # The origin of the latest journey begun so far belongs to the flight at hand.
+    origin = F.last(F.when(F.col("begins"), F.col("from_airport_id")), ignorenulls=True).over(_in_order_flown())
+    ends = flights.withColumn("origin", origin).where("not flies_on")
+    return ends.groupBy(F.col("origin").alias("from_airport_id"), "to_airport_id").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.count_if("begins").alias("direct_journeys"),
+        F.count_distinct("passenger_id").alias("travellers"),
+    )
+
+
 def airplane_rotation_conflicts(fact_flight: DataFrame) -> DataFrame:
     """Consecutive flights of an airplane that overlap or do not meet at one airport.
 

@@ -18,6 +18,7 @@ from bisect import bisect_left
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Row
@@ -372,6 +373,83 @@ def backfill_late_flights(wh: Warehouse, sources: Sources, end=None) -> DataFram
 BACKFILLED = "departure_date date, flights_added bigint, bookings_added bigint, revenue_added decimal(28,2)"
 
 
+def apply_source_corrections(wh: Warehouse, sources: Sources, start, end) -> DataFrame:
+    """Bring the loaded departure dates ``[start, end]`` in line with the sources as they are now.
+
+    Loads keep the first version of a flight; this job takes the present one. Flights that the source no
+    longer has, or that now depart outside the dates, are removed, changed ones corrected, and
+    booking measures and the traffic of every date they touch computed anew. A flight that moved in from another loaded
+    date leaves that date. Weather readings are only added. Departure dates without
+    differences are not written. Flights are written last, so that a job that stops midway finds their
+    dates different again.
+
+    Returns per departure date whose flights or booking measures changed ``flights_removed``,
+    ``flights_added``, ``bookings_change`` and ``revenue_change``.
+    """
+    start, end = as_date(start), as_date(end)
+    window = _source_window(sources.flight.where(date_in_window(F.col("departure"), start, end)))
+    airline, airplane, route = _current_dimensions(wh, sources, True, end)
+    calendar = _load_calendar(wh, start, window.horizon(end))
+    _load_weather(wh, sources, start, end)
+    present = facts.fact_flight(sources.flight, airline, airplane, route, calendar, start, end).checkpoint()
+    ids = _checked(present.select("flight_id"), window.rows)
+    measures = facts.fact_booking_by_flight(sources.booking, present, ids).checkpoint()
+
+    date = F.col("departure_date_key")
+    dates = date.between(date_key_of(start), date_key_of(end))
+    outside = wh.read("fact_flight").where(~dates & F.col("flight_id").between(window.first_id, window.last_id))
+    left = [r[0] for r in outside.join(ids, "flight_id", "left_semi").select(date).distinct().collect()]
+    compared = dates | date.isin(left)
+
+    def corrected(name: str, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(wh.read(name).where(date.isin(left)).join(ids, "flight_id", "left_anti").select(*rows.columns))
+
+    flights, bookings = corrected("fact_flight", present), corrected("fact_booking_by_flight", measures)
+    stored_flights, stored_bookings = wh.read("fact_flight").where(compared), wh.read("fact_booking_by_flight").where(compared)
+    flight_changes, booking_changes = _changes_by_date(stored_flights, flights), _changes_by_date(stored_bookings, bookings)
+    changed = sorted({*flight_changes, *booking_changes})
+    if not changed:
+        return wh.spark.createDataFrame([], CORRECTED)
+    sums = [
+        rows.where(date.isin(changed)).select(date, (sign * F.col("booking_count")).alias("n"), (sign * F.col("total_revenue")).alias("revenue"))
+        for rows, sign in ((bookings, 1), (stored_bookings, -1))
+    ]
+    totals = {r[0]: r for r in sums[0].unionByName(sums[1]).groupBy(date).agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue")).collect()}
+
+    ends = stored_flights.select(date, "arrival_date_key").unionByName(flights.select(date, "arrival_date_key")).where(date.isin(changed))
+    touched = sorted(r[0] for r in ends.select(F.explode(F.array(date, "arrival_date_key"))).distinct().collect())
+    _widen_arrival_spans(wh, window.arrivals)
+    others = date.isin(partitions_touching(wh, touched)) & ~compared
+    traffic = facts.fact_daily_airport_traffic(
+        flights.unionByName(wh.read("fact_flight").where(others).select(*flights.columns)),
+        bookings.unionByName(wh.read("fact_booking_by_flight").where(others).select(*bookings.columns)),
+        _date_of(touched[0]), _date_of(touched[-1]),
+    )
+    _replace_traffic(wh, traffic, F.col("date_key").isin(touched))
+    for name, rows, changes in (("fact_booking_by_flight", bookings, booking_changes), ("fact_flight", flights, flight_changes)):
+        wh.replace_partitions(name, rows.where(date.isin(list(changes))))
+        for key, change in changes.items():
+            if change["inserted"] + change["changed"] + change["unchanged"] == 0:
+                wh.empty_partition(name, key)
+
+    def summary(key: int) -> tuple:
+        change, total = flight_changes.get(key), totals.get(key)
+        moved = (change["stored_only"], change["inserted"]) if change else (0, 0)
+        return (_date_of(key), *moved, *((total["n"], total["revenue"]) if total else (0, Decimal(0))))
+
+    return wh.spark.createDataFrame([summary(key) for key in changed], CORRECTED)
+
+
+CORRECTED = "departure_date date, flights_removed bigint, flights_added bigint, bookings_change bigint, revenue_change decimal(28,2)"
+
+
+def _changes_by_date(stored: DataFrame, present: DataFrame) -> dict[int, Row]:
+    """How the rows per flight of each departure date differ; dates without differences are left out."""
+    keys = ["flight_id", "departure_date_key"]
+    counts = load_metrics(stored, present, keys, [c for c in present.columns if c not in keys], by=["departure_date_key"])
+    return {r["departure_date_key"]: r for r in counts.where("inserted + changed + stored_only > 0").collect()}
+
+
 def business_day_status_frame(flight: DataFrame, weatherdata: DataFrame, as_of, delay_hours: int = 3) -> DataFrame:
     """Per departure date: flight rows, weather rows, and whether the day has closed at ``as_of``.
 

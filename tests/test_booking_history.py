@@ -67,3 +67,30 @@ def test_revenue_is_restated_after_the_close(tables):
 def test_lead_days_add_up_to_the_bookings(tables):
     rows = {tuple(r) for r in B.booking_lead_days(*tables).collect()}
     assert rows == {(7, 30, 1), (7, -1, 1), (7, None, 1), (7, 1, 1)}
+
+
+def test_bookings_are_forecast_from_what_is_known(spark):
+    # Made-up flights: half of all bookings are made ten days ahead and half on the day before.
+    first, today = dt.date(2015, 6, 1), dt.date(2015, 7, 1)
+    flights, booking, events = [], [], []
+    for k in range(40):
+        leaves = dt.datetime.combine(first + dt.timedelta(days=k), dt.time(9))
+        flights.append((k, leaves))
+        for n in range(20 * (k % 3)):
+            booking += [(1000 * k + n, k)] * 2
+            made = leaves - dt.timedelta(days=10 if n % 2 else 1)
+            events += [(1000 * k + n, made, D("5.00")), (1000 * k + n, made + dt.timedelta(days=1), D("6.00"))]
+    flights = spark.createDataFrame(flights, "flight_id long, departure_datetime timestamp_ntz")
+    booking = spark.createDataFrame(booking + [(-1, 35)], "booking_id long, flight_id long")
+    events = spark.createDataFrame(events, "booking_id long, recorded_at timestamp_ntz, price decimal(10,2)")
+
+    def forecast(events):
+        return {r.flight_id: r for r in B.forecast_flight_bookings(booking, events, flights, today).collect()}
+
+    got = forecast(events)
+    assert sorted(got) == list(range(30, 40))
+    assert (got[35].booked_so_far, got[35].final_bookings) == (20, 40) and abs(got[35].predicted_bookings - 40) < 3
+    assert got[33].final_bookings == 0 and 0 < got[33].predicted_bookings < 3
+    known = forecast(events.where("recorded_at < '2015-07-01'"))
+    assert {i: r.predicted_bookings for i, r in known.items()} == {i: r.predicted_bookings for i, r in got.items()}
+    assert all(r.predicted_bookings == r.booked_so_far == 0 for r in forecast(events.limit(0)).values())

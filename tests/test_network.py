@@ -1,5 +1,6 @@
 """Route-network analysis against brute-force answers on a small made-up network."""
 
+import datetime as dt
 from collections import deque
 
 import numpy as np
@@ -38,6 +39,26 @@ def test_min_hops(spark):
     assert got == seen
 
 
+def test_earliest_arrivals(spark):
+    rng, start = np.random.default_rng(4), dt.datetime(2015, 6, 1)
+    trips = [(int(u), int(v), int(at), int(at + length)) for u, v, at, length in zip(*rng.integers(0, 12, (2, 150)), rng.integers(0, 900, 150), rng.integers(-5, 200, 150))]
+    trips += [(0, 20, 0, 500), (0, 21, 0, 100), (21, 20, 100, 500), (20, 22, 499, 510), (30, 0, 1, 2)]
+    flights = spark.createDataFrame(
+        [(u, v, *(start + dt.timedelta(minutes=t) for t in times)) for u, v, *times in trips],
+        "from_airport_id bigint, to_airport_id bigint, departure_datetime timestamp_ntz, arrival_datetime timestamp_ntz",
+    )
+    best = {0: (0, 0)}
+    for k in range(1, len(trips)):
+        before = dict(best)
+        for u, v, leaves, arrives in trips:
+            if leaves <= arrives and u in before and before[u][0] <= leaves and (v not in best or arrives < best[v][0]):
+                best[v] = (arrives, k)
+    got = {r.airport_id: (r.earliest_arrival, r.flights) for r in N.earliest_arrivals_from_hub(flights, start, source=0).collect()}
+    assert got == {v: (start + dt.timedelta(minutes=at), k) for v, (at, k) in best.items()}
+    assert got[20][1] == 1 and 22 not in got and 30 not in got and max(k for _, k in got.values()) > 2
+    assert N.earliest_arrivals_from_hub(flights.limit(0), start).count() == 0
+
+
 def test_hub_rank_matches_power_iteration(spark):
     got = {r.airport_id: r.hub_rank for r in N.airport_hub_rank(_flights(spark)).collect()}
     nodes = sorted({a for e in EDGES for a in e})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.plans.quality import FACT_COMPARE, compare_facts
 from flightmart.warehouse import jobs
 from flightmart.warehouse.store import Warehouse
-from golden import AIRPORTS, FLIGHTS, golden_sources, ts
+from golden import AIRPORTS, BOOKINGS, FLIGHTS, golden_sources, ts
 
 LATER = ts("2015-07-03 03:00:00")
 
@@ -84,6 +84,42 @@ def test_late_flights_are_added_even_after_a_stop(spark, tmp_path, monkeypatch):
     assert jobs.backfill_late_flights(wh, src, "2015-07-02").count() == 0
 
 
+def test_corrections_bring_loaded_days_in_line(spark, tmp_path, monkeypatch):
+    wh, whole = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "whole"))
+    jobs.load_range(wh, golden_sources(spark, bookings=[b for b in BOOKINGS if b[0] != 3]), "2015-06-01", "2015-07-02")
+    # Made-up changes: 100 is cancelled, 101 leaves a day later, 104 a day earlier, booking 3 landed late.
+    days = {101: dt.timedelta(days=1), 104: dt.timedelta(days=-1)}
+    flights = [(*f[:4], *(t + days.get(f[0], dt.timedelta()) for t in f[4:6]), *f[6:]) for f in FLIGHTS if f[0] != 100]
+    src = golden_sources(spark, flights=flights)
+    jobs.load_range(whole, src, "2015-06-01", "2015-07-02")
+    replace = Warehouse.replace_partitions
+
+    def stopping(self, name, df, materialise=True):
+        if name == "fact_flight":
+            raise OSError("storage lost")
+        replace(self, name, df, materialise)
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr(Warehouse, "replace_partitions", stopping)
+        jobs.apply_source_corrections(wh, src, "2015-06-01", "2015-07-02")
+    assert len(jobs.apply_source_corrections(wh, src, "2015-06-01", "2015-07-02").collect()) == 4
+    assert _same_facts(wh, whole)
+    assert jobs.apply_source_corrections(wh, src, "2015-06-01", "2015-07-02").count() == 0
+
+
+def test_corrections_of_one_day_take_flights_from_other_days(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.load_range(wh, golden_sources(spark), "2015-06-01", "2015-07-02")
+    # Made-up change: 104 leaves on 1 July already, and 102 only on 2 July.
+    moved = {104: -1, 102: 1}
+    flights = [(*f[:4], *(t + dt.timedelta(days=moved.get(f[0], 0)) for t in f[4:6]), *f[6:]) for f in FLIGHTS]
+    got = sorted(map(tuple, jobs.apply_source_corrections(wh, golden_sources(spark, flights=flights), "2015-07-01", "2015-07-01").collect()))
+    assert [(r[0].day, *r[1:4], float(r[4])) for r in got] == [(1, 1, 1, 0, 275.01), (2, 1, 0, -1, -300.0)]
+    assert {r.flight_id: r.departure_date_key for r in wh.read("fact_flight").collect()} == {100: 20150601, 101: 20150630, 103: 20150701, 104: 20150701}
+    traffic = wh.read("fact_daily_airport_traffic").groupBy("date_key").agg(F.sum("departure_flights")).collect()
+    assert dict(map(tuple, traffic)) == {20150601: 1, 20150630: 1, 20150701: 2, 20150702: 0}
+
+
 def test_a_day_reads_only_the_partitions_that_reach_it(spark, tmp_path):
     wh, _ = _started(spark, tmp_path / "wh")
     assert jobs.partitions_touching(wh, [20150701]) == [20150630]
