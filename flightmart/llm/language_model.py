@@ -29,11 +29,13 @@ END, BEGIN = RANKS, RANKS + 1
 # An id's probability is that of its group of neighbouring ranks times its own within the group.
 GROUP = 32
 WINDOW, CONTEXT = 32, 8
-WIDTH, INNER = 24, 48
+WIDTH, INNER = 32, 64
 # Training tasks hold about so many words each and average their weights after each round.
 TASK_WORDS, ROUNDS = 2_000_000, 4
+# Windows per training step and the largest step.
+STEP_WINDOWS, RATE = 128, 0.02
 # Steps of a task over all rounds, at least; a small corpus is read several times for them.
-LEAST_STEPS = 4000
+LEAST_STEPS = 1000
 # Words common enough to be known to every task, at most; the others' counts are joined.
 COMMON_WORDS = 131_072
 # What the attention model's probabilities weigh at least, and what each word's count yields to them besides.
@@ -44,7 +46,8 @@ BATCH, REMEMBERED_WORDS = 32, 500_000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _END_BYTES = np.int16(END).tobytes()
-_PAST = np.tri(WINDOW, dtype=np.float32)
+# Added to what a position may not see.
+_FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e30, dtype=np.float32), 1)
 
 
 class _Subwords(dict):
@@ -91,8 +94,9 @@ def attend(w: dict[str, np.ndarray], tokens: np.ndarray) -> dict[str, np.ndarray
     projected = x.reshape(-1, WIDTH) @ np.concatenate([w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"]], axis=1)
     q, k, v = np.split(projected.reshape(*tokens.shape, 3 * WIDTH), 3, axis=2)
     a = q @ k.transpose(0, 2, 1)
+    a += _FUTURE
+    a -= a.max(axis=-1, keepdims=True)
     np.exp(a, out=a)
-    a *= _PAST
     total = a.sum(axis=-1, keepdims=True)
     h = a @ v
     h /= total
@@ -154,17 +158,19 @@ def gradients(w: dict[str, np.ndarray], tokens: np.ndarray, targets: np.ndarray)
     g |= {name: flat(f["x"]).T @ flat(part) for name, part in parts.items()}
     g["place"] = x.sum(axis=0)
     g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], tokens.ravel(), flat(x))
+    order = np.argsort(tokens, axis=None, kind="stable")
+    ids, first = np.unique(tokens.ravel()[order], return_index=True)
+    g["embed"][ids] = np.add.reduceat(flat(x)[order], first)
     return float(loss) / n, g
 
 
 def _batches(stream: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """Windows in random order, 32 at a time; each pass over the stream predicts every id once."""
+    """Windows in random order, some at a time; each pass over the stream predicts every id once."""
     first = 0
     while True:
         starts = rng.permutation(np.arange(first, len(stream) - WINDOW, WINDOW))
-        for i in range(0, len(starts), 32):
-            yield stream[starts[i : i + 32, None] + np.arange(WINDOW + 1)]
+        for i in range(0, len(starts), STEP_WINDOWS):
+            yield stream[starts[i : i + STEP_WINDOWS, None] + np.arange(WINDOW + 1)]
         first = int(rng.integers(0, min(WINDOW, len(stream) - WINDOW)))
 
 
@@ -175,12 +181,12 @@ def train(w: dict[str, np.ndarray], texts: list[np.ndarray], least_steps: int, d
     """
     rng = np.random.default_rng(seed)
     stream = np.concatenate([np.r_[np.int16(BEGIN), t] for t in texts] + [np.full(WINDOW + 1, BEGIN, dtype=np.int16)])
-    steps = max(least_steps, -(-(len(stream) - WINDOW) // (32 * WINDOW)))
+    steps = max(least_steps, -(-(len(stream) - WINDOW) // (STEP_WINDOWS * WINDOW)))
     w = dict(w)
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step, part in zip(range(1, steps + 1), _batches(stream, rng)):
         _, g = gradients(w, part[:, :-1], np.minimum(part[:, 1:], END))
-        rate = 0.006 * min(1, step / 50) * (1 - 0.95 * (done + share * step / steps))
+        rate = RATE * min(1, step / 50) * (1 - 0.95 * (done + share * step / steps))
         for k in w:
             first[k] += 0.1 * (g[k] - first[k])
             second[k] += 0.01 * (g[k] ** 2 - second[k])
@@ -212,18 +218,17 @@ def fit(texts: DataFrame, words: int, subwords_path: str) -> dict[str, np.ndarra
     weights, tasks = new_weights(), -(-words // TASK_WORDS)
     if not words:
         return weights
-    rounds = ROUNDS if tasks > 1 else 1
-    least_steps = LEAST_STEPS // rounds
+    least_steps = LEAST_STEPS // ROUNDS
     text = texts.columns[0]
-    for i in range(rounds):
+    for i in range(ROUNDS):
 
-        def fitted(batches: Iterator[pa.RecordBatch], weights=weights, done=i / rounds) -> Iterator[pa.RecordBatch]:
+        def fitted(batches: Iterator[pa.RecordBatch], weights=weights, done=i / ROUNDS) -> Iterator[pa.RecordBatch]:
             ids = [subword_ids(subwords_path, text or "") for batch in batches for text in batch.column(0).to_pylist()]
             if ids:
-                trained = train(weights, ids, least_steps, done, 1 / rounds)
+                trained = train(weights, ids, least_steps, done, 1 / ROUNDS)
                 yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(trained)]), pa.array([sum(map(len, ids))])], names=["weights", "size"])
 
-        part = texts.where(F.pmod(F.xxhash64(text), F.lit(rounds)) == i).repartition(tasks)
+        part = texts.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == i).repartition(tasks)
         models = part.mapInArrow(fitted, "weights binary, size long")
         # Many models are first averaged in groups, so that few reach the driver.
         models = models.repartition(math.isqrt(tasks)).mapInArrow(_averaged, "weights binary, size long").collect()
@@ -268,6 +273,7 @@ def token_log_probabilities(w: dict[str, np.ndarray], texts: list[np.ndarray]) -
 
 def _chosen(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
     """Log-probability of one column of each row."""
+    logits -= logits.max(axis=1, keepdims=True)
     chosen = logits[np.arange(len(column)), column]
     np.exp(logits, out=logits)
     return chosen - np.log(logits.sum(axis=1))
@@ -317,10 +323,12 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
                 first = at[:-1] + np.arange(b - a)
                 ids = [subword_ids(subwords_path, text or "") for text in texts.slice(a, b - a).to_pylist()]
                 parts = np.add.reduceat(token_log_probabilities(weights, ids).astype(np.float64), np.flatnonzero(starts[np.concatenate(ids)]))
-                parts = np.maximum(parts, -600)
                 place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 n = np.where(known[place] == words, known_n[place], 0) if len(known) else np.zeros(len(words))
-                mixed = np.log10((1 - MODEL_SHARE) * np.maximum(n - DISCOUNT, 0) / max(total, 1) + model_share * np.exp(parts))
+                # Summed as logarithms, since a long word's probability is below the smallest number.
+                with np.errstate(divide="ignore"):
+                    counted = np.log((1 - MODEL_SHARE) * np.maximum(n - DISCOUNT, 0) / max(total, 1))
+                mixed = np.logaddexp(counted, parts + math.log(model_share)) / math.log(10)
                 rare = n == 0
                 columns = [np.diff(at) + 1, *(np.add.reduceat(c, first) for c in ((~rare).astype(np.int64), np.log10(n + 1), np.where(rare, 0, mixed)))]
                 ends = pa.array(np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int64), first))].astype(np.int32))
@@ -335,13 +343,14 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     texts = stage(given.select("id", "text").mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = texts.select("row", F.explode(F.arrays_zip("rare", "parts")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.parts").alias("part"))
     share = F.coalesce(discounted, F.lit(0.0)) * ((1 - MODEL_SHARE) / max(total, 1))
+    unseen = (F.col("part") + math.log(model_share)) / math.log(10)
     met = (
         rare.join(counts, "word", "left")
         .groupBy("row")
         .agg(
             F.count("n").alias("n_rare"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"),
-            F.sum(F.log10(share + model_share * F.exp("part"))).alias("rare_score"),
+            F.sum(F.when(share > 0, F.log10(share + model_share * F.exp("part"))).otherwise(unseen)).alias("rare_score"),
         )
     )
     zero = F.lit(0)

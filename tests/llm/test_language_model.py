@@ -90,3 +90,18 @@ def test_rare_words_count_like_common_ones(docs, monkeypatch):
     assert scores[0].keys() == scores[1].keys() == {0, 1, 2, 3, None}
     for i, expected in scores[0].items():
         assert scores[1][i] == pytest.approx(expected, rel=1e-6), i
+
+
+def test_longer_runs_of_letters_are_less_likely(docs, monkeypatch):
+    monkeypatch.setattr(lm, "LEAST_STEPS", 50)
+    # Made-up texts; the runs hold no blank and are met in no training text.
+    df = docs(["the bird flew over the hill", "the river ran by the hill", "qx" * 250, "qx" * 2500, "qx" * 25_000])
+    score = {r.doc_id: r.score for r in lm.score_texts(df, F.col("doc_id") < 2, PATH).collect()}
+    assert 0 > score[2] > 9 * score[2] > score[3] > 9 * score[3] > score[4] > -float("inf")
+
+
+def test_large_values_give_no_nan():
+    w = {k: v * np.float32(100) for k, v in lm.new_weights().items()}
+    ids = np.append(np.arange(100), lm.END).astype(np.int16)
+    scores = lm.token_log_probabilities(w, [ids])
+    assert np.isfinite(scores).all() and (scores <= 1e-3).all()
