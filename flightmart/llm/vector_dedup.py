@@ -59,8 +59,8 @@ def project(unit: np.ndarray, coarse: int, tables: int, window: float) -> tuple[
     return (cells * factors).sum(axis=2), places[:, tables * coarse :]
 
 
-def _unit(packed: list[bytes]) -> np.ndarray:
-    vectors = np.frombuffer(b"".join(packed), dtype=np.float64).reshape(len(packed), -1)
+def _unit(packed: list[bytes], kind: type) -> np.ndarray:
+    vectors = np.frombuffer(b"".join(packed), dtype=kind).astype(np.float64).reshape(len(packed), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -86,13 +86,16 @@ def similar_vectors(
     distinct = stage(usable.groupBy("label", "v").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     coarse, tables, window = plan_tables(distinct.count(), cosine)
 
+    # Vectors given as floats travel as floats; all sums are made in double precision.
+    kind = np.float32 if dict(vectors.dtypes)[vector_col] == "array<float>" else np.float64
+
     def placed(batches):
         for batch in batches:
             rows = [np.array(v, dtype=np.float64) for v in batch.column(3).to_pylist()]
             for width in {len(r) for r in rows}:
                 own = [i for i, r in enumerate(rows) if len(r) == width]
-                packed = [rows[i].tobytes() for i in own]
-                cells, _ = project(_unit(packed), coarse, tables, window)
+                packed = [rows[i].astype(kind).tobytes() for i in own]
+                cells, _ = project(_unit(packed, kind), coarse, tables, window)
                 part = pa.table(batch.columns, names=batch.schema.names).take(pa.array(own)).combine_chunks()
                 for t in range(tables):
                     yield pa.RecordBatch.from_arrays(
@@ -120,7 +123,7 @@ def similar_vectors(
     def compared(group: pa.Table) -> pa.Table:
         ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
         low, high, t = group["low"][0].as_py(), group["high"][0].as_py(), group["part"][0].as_py() // 100_000
-        unit = _unit(group["v"].to_pylist())
+        unit = _unit(group["v"].to_pylist(), kind)
         cells, places = project(unit, coarse, tables, window)
         order = np.argsort(places[:, t], kind="stable")
         ids, copies, block, unit, cells, places = (a[order] for a in (ids, copies, block, unit, cells, places))

@@ -31,3 +31,12 @@ def test_links_equal_brute_force(spark):
         assert (r.n_links, r.component_id, r.kept) == (linked[i].sum() - 1, group[i], vec_id == group[i])
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(500, 506))
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_of_doubles_keep_their_precision(spark):
+    # The cosine of the pair is just below the threshold; rounded to floats it would reach it.
+    threshold = 0.98
+    angle = np.arccos(threshold) + 1e-10
+    rows = [(1, [1.0, 0.0], 1), (2, [float(np.cos(angle)), float(np.sin(angle))], 1), (3, [2.0, 1e-12], 1)]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), threshold).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (0, 2), 3: (1, 1)}
