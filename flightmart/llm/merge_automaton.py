@@ -17,6 +17,7 @@ import math
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.staging import use_text_batches
 
-# Distinct stretches without blanks, and arcs, that a worker remembers at once.
+# Distinct stretches without blanks, words, and half the arcs that a worker remembers at once.
 REMEMBERED = 300_000
 # Characters that the tokenizer takes for white space; Python's own set has four more.
 BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -54,12 +55,16 @@ class MergeAutomaton:
                 tokens.add(a + b)
         # The tokens by their letters: each node holds its token, or -1, and the nodes of longer ones.
         self.start: dict = {}
-        for token in tokens:
-            below, node = self.start, None
+        # Of each token: its length and the longest other token that it begins with, or -1.
+        self.sizes, self.shorter = [0] * size, [-1] * size
+        for token in sorted(tokens, key=len):
+            below, node, begin = self.start, None, -1
             for letter in token:
                 node = below.setdefault(letter, [-1, {}])
+                begin = node[0] if node[0] >= 0 else begin
                 below = node[1]
             node[0] = vocabulary[token]
+            self.sizes[node[0]], self.shorter[node[0]] = len(token), begin
         self.arcs: dict[int, bool] = {}
 
     def follows(self, last: int, token: int) -> bool:
@@ -82,37 +87,44 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """Tokens along the one path that spells ``word``.
 
-        Every beginning of a word has one path too, so a single token is kept for each position.
+        Long tokens are tried first. Every beginning of a word has one path too, so a place that leads no
+        further on one path never does and is closed.
         """
         if len(self.arcs) > 2 * REMEMBERED:
             self.arcs.clear()
-        size, arcs, shift = len(word), self.arcs, len(self.made)
-        last, came = [-1] * (size + 1), [0] * (size + 1)
-        for start in range(size):
-            before = last[start]
-            if start and before < 0:
-                continue
-            below, end = self.start, start
-            while end < size and (node := below.get(word[end])):
-                end += 1
-                token, below = node
-                if token < 0 or last[end] >= 0:
-                    continue
-                if start:
-                    arc = before * shift + token
+        size, arcs, shift, first, sizes, shorter = len(word), self.arcs, len(self.made), self.start, self.sizes, self.shorter
+        path: list[int] = []
+        closed: set[int] = set()
+        last, start = -1, 0
+        while start < size:
+            below, at, token = first, start, -1
+            while at < size and (node := below.get(word[at])):
+                at += 1
+                longer, below = node
+                if longer >= 0:
+                    token = longer
+            while True:
+                if token < 0:
+                    if not path:
+                        return [-1]
+                    closed.add(start)
+                    token = path.pop()
+                    start -= sizes[token]
+                    last = path[-1] if path else -1
+                elif start + sizes[token] not in closed:
+                    if last < 0:
+                        break
+                    arc = last * shift + token
                     passes = arcs.get(arc)
                     if passes is None:
-                        passes = arcs[arc] = self.follows(before, token)
-                    if not passes:
-                        continue
-                elif end == size:
-                    return [token]
-                last[end], came[end] = token, start
-        path, at = [], size
-        while at:
-            path.append(last[at])
-            at = came[at]
-        return path[::-1]
+                        passes = arcs[arc] = self.follows(last, token)
+                    if passes:
+                        break
+                token = shorter[token]
+            path.append(token)
+            last = token
+            start += sizes[token]
+        return path
 
 
 class WordTokenizer:
@@ -137,17 +149,20 @@ class WordTokenizer:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = sorted({*range(256)} - {*shown})
         self.letters = "".join(chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256))
+        self.words_known: dict[str, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
+        """Drop the stretches; their words stay until they are too many themselves."""
         self.known: dict[str, int] = {}
-        self.words_known: dict[str, list[int]] = {}
         self.pieces, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode_word(self, word: str) -> list[int]:
         ids = self.words_known.get(word)
         if ids is None:
             letters = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.letters)
+            if len(self.words_known) >= REMEMBERED:
+                self.words_known.clear()
             ids = self.words_known[word] = self.automaton.encode(letters + _END)
         return ids
 
@@ -176,13 +191,13 @@ class WordTokenizer:
         if new:
             found = [self.encode_stretch(s) for s in new]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.pieces = np.concatenate([self.pieces, np.fromiter((i for ids in found for i in ids), np.int32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
-        at = np.fromiter((self.known[s] for parts in stretches for s in parts), np.int64)
+            self.pieces = np.concatenate([self.pieces, np.fromiter(chain.from_iterable(found), np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, found)])])
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(stretches)), np.int64)
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.pieces[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        offsets = ends[np.concatenate([[0], np.cumsum([len(parts) for parts in stretches])]).astype(np.int64)]
+        offsets = ends[np.concatenate([[0], np.cumsum([*map(len, stretches)])]).astype(np.int64)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 

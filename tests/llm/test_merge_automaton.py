@@ -4,7 +4,8 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from flightmart.llm.merge_automaton import MergeAutomaton, decode_words, encode_words
+from flightmart.llm import merge_automaton
+from flightmart.llm.merge_automaton import MergeAutomaton, WordTokenizer, decode_words, encode_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -53,3 +54,15 @@ def test_documents_equal_the_library(spark):
         assert row.token_ids == ids
         assert row.text == library.decode(ids, skip_special_tokens=False)
     assert decode_words(encode_words(docs.limit(0), PATH), PATH).count() == 0
+
+
+def test_words_stay_known_when_stretches_are_dropped(monkeypatch):
+    """Each word goes through the automaton once, though its stretches with signs do not fit in memory together."""
+    monkeypatch.setattr(merge_automaton, "REMEMBERED", 20)
+    tokenizer, library, encoded = WordTokenizer(PATH), Tokenizer.from_file(PATH), []
+    encode = tokenizer.automaton.encode
+    monkeypatch.setattr(tokenizer.automaton, "encode", lambda word: encoded.append(word) or encode(word))
+    texts = [f"{a}{sign}{b}" for sign in ".,;" for a in ("river", "hill", "stream") for b in ("bird", "fox", "wind")]
+    for text in texts:
+        assert tokenizer.encode([text]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert len(encoded) == len(set(encoded)) == 9
