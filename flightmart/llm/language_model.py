@@ -1,7 +1,8 @@
-"""Log-probabilities of texts under a small causal self-attention model and corpus-wide word counts.
+"""Log-probabilities of texts under a small causal self-attention model over words.
 
-A word's probability mixes what the attention model gives its subword ids with the word's
-discounted share of all training words, so frequent words profit from the counts and unseen ones from their parts.
+The attention model predicts one id a word: a frequent word's own, or that of the piece which opens
+any other word. Such a word then has its discounted share of all training words with that opening;
+what the discounts leave goes to unseen words, by how likely each further piece follows the two before it.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 import base64
 import math
 import pickle
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,62 +22,133 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.staging import stage, use_text_batches
-from flightmart.llm.token_counts import PATTERN
 from flightmart.llm.word_hashes import hash_words, text_buffers, text_runs
 
-# Subword ids are those of the first ranks of the tokenizer's vocabulary; then come a text's end and its begin.
-RANKS = 1023
+# Pieces are the first ranks of the tokenizer's vocabulary. Ids are those of pieces, then of frequent words, a text's end and its begin.
+PIECES, FREQUENT_WORDS = 1023, 3072
+RANKS, EDGED = PIECES + FREQUENT_WORDS, PIECES + 1
 END, BEGIN = RANKS, RANKS + 1
-# An id's probability is that of its group of neighbouring ranks times its own within the group.
-GROUP = 32
+# An id's probability is that of its group of neighbouring ids times its own within the group.
+GROUP = 64
 WINDOW, CONTEXT = 32, 8
 WIDTH, INNER = 32, 64
 # Training tasks hold about so many words each and average their weights after each round.
-TASK_WORDS, ROUNDS = 2_000_000, 4
+TASK_WORDS, ROUNDS = 4_000_000, 4
 # Windows per training step and the largest step.
 STEP_WINDOWS, RATE = 128, 0.02
 # Steps of a task over all rounds, at least; a small corpus is read several times for them.
 LEAST_STEPS = 1000
 # Words common enough to be known to every task, at most; the others' counts are joined.
 COMMON_WORDS = 131_072
-# What the attention model's probabilities weigh at least, and what each word's count yields to them besides.
-MODEL_SHARE, DISCOUNT = 0.8, 0.75
+# What each word's count yields to unseen words, and how many pairs a piece's share of all following pieces weighs.
+DISCOUNT, PRIOR = 0.75, 5.0
 END_HASH = -1
-# Windows scored at once (few, so that their states stay in the processor's cache), and words remembered by a task.
-BATCH, REMEMBERED_WORDS = 32, 500_000
+# Marks rows that count three pieces in a row, not words.
+TRIPLE = -1
+# The most frequent triples are kept, at most so many; all others count by their last two pieces.
+TRIPLES = 500_000
+# Windows scored at once: few, so that their states stay in the processor's cache.
+BATCH = 32
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_END_BYTES = np.int16(END).tobytes()
-# Added to what a position may not see.
+_BLANK = ord(" ")
+# What a position may see, and what is added to the rest where values are large.
+_PAST = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e30, dtype=np.float32), 1)
+# Larger values are shifted before their exponentials are taken.
+_LARGE = 60
 
 
-class _Subwords(dict):
-    """Ids of each word met so far, as bytes; the tokenizer is cut to its first ranks."""
+class _Pieces:
+    """The tokenizer cut to its first ranks."""
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
-            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f) if int(rank) < RANKS}
-        self.starts = np.zeros(RANKS + 2, dtype=bool)
-        self.starts[[rank for piece, rank in ranks.items() if piece[:1] == b" "] + [END]] = True
-        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f) if int(rank) < PIECES}
+        self.opens = np.zeros(PIECES, dtype=bool)
+        self.opens[[rank for piece, rank in ranks.items() if piece[0] == _BLANK]] = True
+        # Words are cut at blanks alone, and very long ones into parts.
+        self.encoding = tiktoken.Encoding("pieces", pat_str=" ?[^ ]{1,100}", mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = array("h", self.encoding.encode_ordinary(" " + word.decode())).tobytes()
-        return ids
+    def spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The piece that opens each word, where its pieces begin, and a triple for each piece.
+
+        A triple is a number made of what stands before a piece, the piece and what follows it; ``PIECES`` stands for a word's edge.
+        """
+        ids = np.array(self.encoding.encode_ordinary((b" " + b" ".join(words)).decode()), dtype=np.int64)
+        opens = self.opens[ids]
+        before, after = np.where(opens, PIECES, np.roll(ids, 1)), np.roll(np.where(opens, PIECES, ids), -1)
+        return ids[opens], np.flatnonzero(opens), (before * EDGED + ids) * EDGED + after
+
+
+class Spelling(NamedTuple):
+    """How likely pieces follow each other within a word."""
+
+    pairs: np.ndarray  # share of each next piece after a piece
+    triples: np.ndarray  # sorted
+    shares: np.ndarray  # discounted share of each triple among those with the same first two pieces
+    left: np.ndarray  # what the discounts leave to the pairs, for any two pieces
+
+    def log_probabilities(self, triples: np.ndarray) -> np.ndarray:
+        p = self.left.ravel()[triples // EDGED] * self.pairs.ravel()[triples % EDGED**2]
+        if len(self.triples):
+            place = np.minimum(np.searchsorted(self.triples, triples), len(self.triples) - 1)
+            p += np.where(self.triples[place] == triples, self.shares[place], 0)
+        return np.log(p)
 
 
 @lru_cache(maxsize=1)
-def _subwords(path: str) -> _Subwords:
-    return _Subwords(path)
+def _pieces(path: str) -> _Pieces:
+    return _Pieces(path)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Lower-cased words of one run of texts."""
+    lowered, cuts = data[offsets[0] : offsets[-1]].tobytes().translate(_LOWER), (offsets - offsets[0]).tolist()
+    return [word for a, b in zip(cuts, cuts[1:]) for word in lowered[a:b].split()]
+
+
+class Known(NamedTuple):
+    """Common words by their sorted hashes: id and count in training."""
+
+    word: np.ndarray = np.zeros(0, np.int64)
+    id: np.ndarray = np.zeros(0, np.int16)
+    n: np.ndarray = np.zeros(0, np.int64)
+
+
+class Run(NamedTuple):
+    """Words of a run of texts, each text with its end as last word."""
+
+    first: int
+    at: np.ndarray  # where each text begins, and the end of the last
+    word: np.ndarray
+    id: np.ndarray
+    n: np.ndarray  # 0 for words that are not common
+    rest: np.ndarray  # log-probability of such a word's pieces after the first
+
+
+def word_runs(path: str, texts: pa.Array, known: Known, ends: int = 0, spelling: Spelling | None = None) -> Iterator[Run]:
+    data, offsets = text_buffers(texts)
+    for a, b in text_runs(offsets):
+        words, at = hash_words(data, offsets[a : b + 1])
+        words = words.view(np.int64)
+        ids, n, rest = np.zeros(len(words), np.int16), np.zeros(len(words), np.int64), np.zeros(len(words))
+        strange = np.ones(len(words), dtype=bool)
+        if len(known.word):
+            place = np.minimum(np.searchsorted(known.word, words), len(known.word) - 1)
+            strange = known.word[place] != words
+            ids, n = known.id[place], np.where(strange, 0, known.n[place])
+        if strange.any():
+            ids[strange], starts, triples = _pieces(path).spell([*compress(_words(data, offsets[a : b + 1]), strange.tolist())])
+            if spelling:
+                rest[strange] = np.add.reduceat(spelling.log_probabilities(triples), starts)
+        columns = (np.insert(c, at[1:], end) for c, end in ((words, END_HASH), (ids, END), (n, ends), (rest, 0)))
+        yield Run(a, at + np.arange(len(at)), *columns)
 
 
 def subword_ids(path: str, text: str) -> np.ndarray:
-    """Ids of the lower-cased words, each with a blank before it, and the end."""
-    words = text.encode().translate(_LOWER).split()
-    return np.frombuffer(b"".join([*map(_subwords(path).__getitem__, words), _END_BYTES]), dtype=np.int16)
+    """The opening piece of each word of a text, and the end."""
+    return next(word_runs(path, pa.array([text]), Known())).id
 
 
 def new_weights(seed: int = 3) -> dict[str, np.ndarray]:
@@ -87,39 +160,68 @@ def new_weights(seed: int = 3) -> dict[str, np.ndarray]:
     return {k: rng.normal(0, 0.5 if k == "embed" else 0.15, s).astype(np.float32) * ("bias" not in k) for k, s in shapes.items()}
 
 
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """Exponentials in place, up to a factor for each row that keeps them finite."""
+    if max(logits.max(), -logits.min()) > _LARGE:
+        logits -= logits.max(axis=-1, keepdims=True)
+    return np.exp(logits, out=logits)
+
+
+def _sums(m: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, as a product, which is faster for short rows."""
+    return (m.reshape(-1, m.shape[-1]) @ np.ones(m.shape[-1], m.dtype)).reshape(*m.shape[:-1], 1)
+
+
+def _total(m: np.ndarray) -> np.ndarray:
+    """Sum over the first axis, as a product."""
+    return (np.ones(len(m), m.dtype) @ m.reshape(len(m), -1)).reshape(m.shape[1:])
+
+
+def _projection(w: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"]], axis=1)
+
+
 def attend(w: dict[str, np.ndarray], tokens: np.ndarray) -> dict[str, np.ndarray]:
     """States of a batch of windows after attention; each position sees itself and those before it."""
-    x = w["embed"][tokens]
+    x = w["embed"].take(tokens, axis=0)
     x += w["place"]
-    projected = x.reshape(-1, WIDTH) @ np.concatenate([w["q"] * np.float32(WIDTH**-0.5), w["k"], w["v"]], axis=1)
-    q, k, v = np.split(projected.reshape(*tokens.shape, 3 * WIDTH), 3, axis=2)
+    q, k, v = np.split((x.reshape(-1, WIDTH) @ _projection(w)).reshape(*tokens.shape, 3 * WIDTH), 3, axis=2)
     a = q @ k.transpose(0, 2, 1)
-    a += _FUTURE
-    a -= a.max(axis=-1, keepdims=True)
-    np.exp(a, out=a)
-    total = a.sum(axis=-1, keepdims=True)
+    if max(a.max(), -a.min()) > _LARGE:
+        a += _FUTURE
+    a = _exponentials(a)
+    a *= _PAST
+    a /= _sums(a)
     h = a @ v
-    h /= total
     h += x
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "total": total, "h": h}
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": h}
+
 
+def _by_group(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts ids by their group, and the rows of each group in it."""
+    group = (ids // GROUP).astype(np.int16)
+    ends = np.cumsum(np.bincount(group, minlength=(RANKS + 1) // GROUP)).tolist()
+    return np.argsort(group, kind="stable"), [(i, slice(a, b)) for i, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+
+def _group_logits(w: dict[str, np.ndarray], top: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
+    logits = np.empty((len(top), GROUP), top.dtype)
+    for i, rows in groups:
+        np.matmul(top[rows], w["out"][i], out=logits[rows])
+        logits[rows] += w["out_bias"][i]
     return logits
 
 
-def _groups(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group of ids among the targets and the rows whose target is in it."""
-    group = (targets // GROUP).astype(np.int16)
-    order = np.argsort(group, kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=(RANKS + 1) // GROUP))
-    for i, end in enumerate(ends):
-        rows = order[ends[i - 1] if i else 0 : end]
-        if len(rows):
-            yield i, rows
+def _errors(logits: np.ndarray, column: np.ndarray) -> tuple[float, np.ndarray]:
+    """Summed loss of predicting one column of each row, and the mean loss' gradient."""
+    p = _exponentials(logits)
+    p /= _sums(p)
+    chosen = np.arange(0, p.size, p.shape[1]) + column
+    of_chosen = p.ravel()[chosen]
+    loss = -np.log(of_chosen + 1e-30).sum()
+    p.ravel()[chosen] = of_chosen - 1
+    p *= p.dtype.type(1 / len(p))
+    return float(loss), p
 
 
 def gradients(w: dict[str, np.ndarray], tokens: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -130,38 +232,46 @@ def gradients(w: dict[str, np.ndarray], tokens: np.ndarray, targets: np.ndarray)
         return m.reshape(-1, m.shape[-1])
 
     targets, hidden = targets.ravel(), flat(f["h"])
-    n = len(targets)
-    inner = np.maximum(hidden @ w["up"], 0)
-    top = hidden + inner @ w["down"]
-    p = _softmax(top @ w["group"] + w["group_bias"])
-    rows = np.arange(n)
-    loss = -np.log(p[rows, targets // GROUP] + 1e-30).sum()
-    p[rows, targets // GROUP] -= 1
-    p /= n
-    g = {"group": top.T @ p, "group_bias": p.sum(axis=0), "out": np.zeros_like(w["out"]), "out_bias": np.zeros_like(w["out_bias"])}
+    inner = hidden @ w["up"]
+    np.maximum(inner, 0, out=inner)
+    top = inner @ w["down"]
+    top += hidden
+    loss, p = _errors(top @ w["group"] + w["group_bias"], targets // GROUP)
+    g = {"group": top.T @ p, "group_bias": _total(p), "out": np.zeros_like(w["out"]), "out_bias": np.zeros_like(w["out_bias"])}
     up = p @ w["group"].T
-    for i, at in _groups(targets):
-        p = _softmax(top[at] @ w["out"][i] + w["out_bias"][i])
-        own = np.arange(len(at)), targets[at] % GROUP
-        loss -= np.log(p[own] + 1e-30).sum()
-        p[own] -= 1
-        p /= n
-        g["out"][i], g["out_bias"][i] = top[at].T @ p, p.sum(axis=0)
-        up[at] += p @ w["out"][i].T
-    below = up @ w["down"].T * (inner > 0)
+    order, groups = _by_group(targets)
+    top = top.take(order, axis=0)
+    own_loss, p = _errors(_group_logits(w, top, groups), targets[order] % GROUP)
+    back = np.empty_like(top)
+    for i, rows in groups:
+        np.matmul(top[rows].T, p[rows], out=g["out"][i])
+        np.matmul(p[rows], w["out"][i].T, out=back[rows])
+        g["out_bias"][i] = _total(p[rows])
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    up += back.take(place, axis=0)
+    below = up @ w["down"].T
+    below *= inner > 0
     g |= {"down": inner.T @ up, "up": hidden.T @ below}
-    h = (up + below @ w["up"].T).reshape(f["h"].shape)
-    share, a = f["a"] / f["total"], h @ f["v"].transpose(0, 2, 1)
-    a = share * (a - (a * share).sum(axis=-1, keepdims=True))
-    parts = {"q": a @ f["k"] * np.float32(WIDTH**-0.5), "k": a.transpose(0, 2, 1) @ f["q"], "v": share.transpose(0, 2, 1) @ h}
-    x = h + sum(part @ w[name].T for name, part in parts.items())
-    g |= {name: flat(f["x"]).T @ flat(part) for name, part in parts.items()}
-    g["place"] = x.sum(axis=0)
+    up += below @ w["up"].T
+    h, share = up.reshape(f["h"].shape), f["a"]
+    a = h @ f["v"].transpose(0, 2, 1)
+    a -= _sums(a * share)
+    a *= share
+    parts = np.empty((*tokens.shape, 3 * WIDTH), h.dtype)
+    np.matmul(a, f["k"], out=parts[..., :WIDTH])
+    np.matmul(a.transpose(0, 2, 1), f["q"], out=parts[..., WIDTH : 2 * WIDTH])
+    np.matmul(share.transpose(0, 2, 1), h, out=parts[..., 2 * WIDTH :])
+    g["q"], g["k"], g["v"] = np.split(flat(f["x"]).T @ flat(parts), 3, axis=1)
+    g["q"] *= np.float32(WIDTH**-0.5)
+    up += flat(parts) @ _projection(w).T
+    g["place"] = _total(h)
     g["embed"] = np.zeros_like(w["embed"])
     order = np.argsort(tokens, axis=None, kind="stable")
-    ids, first = np.unique(tokens.ravel()[order], return_index=True)
-    g["embed"][ids] = np.add.reduceat(flat(x)[order], first)
-    return float(loss) / n, g
+    ids = tokens.ravel()[order]
+    first = np.flatnonzero(np.diff(ids, prepend=-1))
+    g["embed"][ids[first]] = np.add.reduceat(up.take(order, axis=0), first)
+    return (loss + own_loss) / len(targets), g
 
 
 def _batches(stream: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
@@ -182,15 +292,23 @@ def train(w: dict[str, np.ndarray], texts: list[np.ndarray], least_steps: int, d
     rng = np.random.default_rng(seed)
     stream = np.concatenate([np.r_[np.int16(BEGIN), t] for t in texts] + [np.full(WINDOW + 1, BEGIN, dtype=np.int16)])
     steps = max(least_steps, -(-(len(stream) - WINDOW) // (STEP_WINDOWS * WINDOW)))
-    w = dict(w)
+    w = {k: v.copy() for k, v in w.items()}
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step, part in zip(range(1, steps + 1), _batches(stream, rng)):
         _, g = gradients(w, part[:, :-1], np.minimum(part[:, 1:], END))
         rate = RATE * min(1, step / 50) * (1 - 0.95 * (done + share * step / steps))
-        for k in w:
-            first[k] += 0.1 * (g[k] - first[k])
-            second[k] += 0.01 * (g[k] ** 2 - second[k])
-            w[k] = w[k] - (rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        scale, root = np.float32(rate / (1 - 0.9**step)), np.float32((1 - 0.99**step) ** -0.5)
+        for k, slope in g.items():
+            first[k] *= np.float32(0.9)
+            first[k] += np.float32(0.1) * slope
+            slope *= slope
+            slope *= np.float32(0.01)
+            second[k] *= np.float32(0.99)
+            second[k] += slope
+            size = np.sqrt(second[k], out=slope)
+            size *= root
+            size += np.float32(1e-8)
+            w[k] -= np.divide(first[k], size, out=size) * scale
     return w
 
 
@@ -210,7 +328,7 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(weights)]), pa.array([size])], names=["weights", "size"])
 
 
-def fit(texts: DataFrame, words: int, subwords_path: str) -> dict[str, np.ndarray]:
+def fit(texts: DataFrame, words: int, subwords_path: str, known: Known = Known()) -> dict[str, np.ndarray]:
     """Weights of the attention model after training on every row of ``texts`` (one column) in parallel tasks.
 
     ``words`` is about how many words the texts hold. Tasks and steps grow with it.
@@ -223,7 +341,8 @@ def fit(texts: DataFrame, words: int, subwords_path: str) -> dict[str, np.ndarra
     for i in range(ROUNDS):
 
         def fitted(batches: Iterator[pa.RecordBatch], weights=weights, done=i / ROUNDS) -> Iterator[pa.RecordBatch]:
-            ids = [subword_ids(subwords_path, text or "") for batch in batches for text in batch.column(0).to_pylist()]
+            runs = (run for batch in batches for run in word_runs(subwords_path, batch.column(0), known))
+            ids = [text for run in runs for text in np.split(run.id, run.at[1:-1])]
             if ids:
                 trained = train(weights, ids, least_steps, done, 1 / ROUNDS)
                 yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(trained)]), pa.array([sum(map(len, ids))])], names=["weights", "size"])
@@ -265,28 +384,61 @@ def token_log_probabilities(w: dict[str, np.ndarray], texts: list[np.ndarray]) -
             states.append(h)
             places.append(at[scored])
         top, at = np.concatenate(states), np.concatenate(places)
-        out[at] = _chosen(top @ w["group"] + w["group_bias"], ids[at] // GROUP)
-        for i, rows in _groups(ids[at]):
-            out[at[rows]] += _chosen(top[rows] @ w["out"][i] + w["out_bias"][i], ids[at[rows]] % GROUP)
+        order, groups = _by_group(ids[at])
+        top, at = top.take(order, axis=0), at[order]
+        out[at] = _chosen(top @ w["group"] + w["group_bias"], ids[at] // GROUP) + _chosen(_group_logits(w, top, groups), ids[at] % GROUP)
     return out
 
 
 def _chosen(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
     """Log-probability of one column of each row."""
-    logits -= logits.max(axis=1, keepdims=True)
+    if max(logits.max(), -logits.min()) > _LARGE:
+        logits -= logits.max(axis=1, keepdims=True)
     chosen = logits[np.arange(len(column)), column]
-    np.exp(logits, out=logits)
-    return chosen - np.log(logits.sum(axis=1))
+    return chosen - np.log(_sums(np.exp(logits, out=logits))[:, 0])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_buffers(batch.column(0))
-        words = [hash_words(data, offsets[a : b + 1])[0] for a, b in text_runs(offsets)]
-        word, n = np.unique(np.concatenate(words) if words else np.zeros(0, np.uint64), return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[word.view(np.int64), END_HASH]), pa.array(np.r_[n, batch.num_rows].astype(np.int64))], names=["word", "n"]
-        )
+def word_counts(texts: DataFrame, subwords_path: str) -> DataFrame:
+    """How often each word occurs in ``texts`` (one column), and which piece opens it.
+
+    Rows whose ``opening`` is ``TRIPLE`` tell how often three pieces follow each other in the distinct words of a batch.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(word: np.ndarray, n: np.ndarray, opening: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (word, n, opening)], names=["word", "n", "opening"])
+
+        triples, met = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            data, offsets = text_buffers(batch.column(0))
+            runs = [(hash_words(data, offsets[a : b + 1])[0], _words(data, offsets[a : b + 1])) for a, b in text_runs(offsets)]
+            word, first, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r[0] for r in runs)]), return_index=True, return_counts=True)
+            opening = np.zeros(0, np.int64)
+            if len(word):
+                words = [w for r in runs for w in r[1]]
+                opening, _, more = _pieces(subwords_path).spell([words[i] for i in first.tolist()])
+                weight = np.r_[met, np.ones(len(more), np.int64)]
+                triples, place = np.unique(np.r_[triples, more], return_inverse=True)
+                met = np.bincount(place, weight).astype(np.int64)
+            yield rows(np.r_[word.view(np.int64), END_HASH], np.r_[n, batch.num_rows], np.r_[opening, END])
+        yield rows(triples, met, np.full(len(met), TRIPLE))
+
+    return texts.mapInArrow(counted, "word long, n long, opening long").groupBy("word", "opening").agg(F.sum("n").alias("n"))
+
+
+def learn_spelling(triples: DataFrame) -> Spelling:
+    """Chances of pieces within words, from how often (``n``) each triple (``word``) occurs."""
+    rows = triples.groupBy((F.col("word") % EDGED**2).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(EDGED**2)
+    pairs[rows["pair"].to_numpy(np.int64)] = rows["n"]
+    pairs = pairs.reshape(EDGED, EDGED)
+    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + EDGED)
+    pairs = (pairs + PRIOR * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
+    top = triples.orderBy(F.desc("n"), "word").limit(TRIPLES).toPandas().sort_values("word")
+    triple, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.float64)
+    total, kinds = np.bincount(triple // EDGED, n, EDGED**2), np.bincount(triple // EDGED, minlength=EDGED**2)
+    left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+    return Spelling(pairs.astype(np.float32), triple, ((n - DISCOUNT) / total[triple // EDGED]).astype(np.float32), left.astype(np.float32))
 
 
 def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -302,55 +454,55 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
     use_text_batches(docs.sparkSession)
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = given.where("training")
-    counts = learned.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stage(counts, "word-counts")
-    discounted = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0))
-    total, distinct, kept = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", F.lit(1), discounted))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
-    known, known_n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    weights = fit(learned.select("text"), int(total), subwords_path)
+    staged = stage(word_counts(learned.select("text"), subwords_path), "word-counts")
+    counts, spelling = staged.where(F.col("opening") != TRIPLE), learn_spelling(staged.where(F.col("opening") == TRIPLE).select("word", "n"))
+    openings = counts.groupBy("opening").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("opening")
+    total, distinct = int(openings["n"].sum()), int(openings["words"].sum())
+    ends = int(openings["n"].get(END, 0))
+    common = counts.where(F.col("word") != END_HASH).orderBy(F.desc("n"), "word").limit(max(COMMON_WORDS, FREQUENT_WORDS)).toPandas()
+    # Words with an id of their own do not count for the piece that opens them.
+    own = common[:FREQUENT_WORDS].groupby("opening")["n"].agg(["sum", "count"])
+    n, words = (openings[c].sub(own[o], fill_value=0).reindex(range(PIECES), fill_value=0).to_numpy(np.float64) for c, o in (("n", "sum"), ("words", "count")))
+    ids = common["opening"].to_numpy(np.int16, copy=True)
+    ids[:FREQUENT_WORDS] = PIECES + np.arange(len(ids[:FREQUENT_WORDS]))
+    order = np.argsort(common["word"].to_numpy(np.int64))
+    known = Known(*(c[order] for c in (common["word"].to_numpy(np.int64), ids, common["n"].to_numpy(np.int64))))
+    weights = fit(learned.select("text"), total, subwords_path, known)
     base = float(np.log10(total + distinct + 1.0))
-    model_share = 1 - (1 - MODEL_SHARE) * kept / max(total, 1)
+    # By id: log of all counts of its words, and what is left to unseen words. An id of its own is all of a word.
+    own_ids = np.zeros(RANKS + 1 - PIECES)
+    of_all = np.r_[np.log(np.maximum(n, 1)), own_ids]
+    unseen = np.r_[np.log(np.where(words > 0, DISCOUNT * words / np.maximum(n, 1), 1)), own_ids]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = _subwords(subwords_path).starts
         for batch in batches:
-            data, offsets = text_buffers(batch.column(1))
-            texts = batch.column(1)
-            for a, b in text_runs(offsets):
-                hashes, at = hash_words(data, offsets[a : b + 1])
-                words = np.insert(hashes.view(np.int64), at[1:], END_HASH)
-                first = at[:-1] + np.arange(b - a)
-                ids = [subword_ids(subwords_path, text or "") for text in texts.slice(a, b - a).to_pylist()]
-                parts = np.add.reduceat(token_log_probabilities(weights, ids).astype(np.float64), np.flatnonzero(starts[np.concatenate(ids)]))
-                place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                n = np.where(known[place] == words, known_n[place], 0) if len(known) else np.zeros(len(words))
-                # Summed as logarithms, since a long word's probability is below the smallest number.
-                with np.errstate(divide="ignore"):
-                    counted = np.log((1 - MODEL_SHARE) * np.maximum(n - DISCOUNT, 0) / max(total, 1))
-                mixed = np.logaddexp(counted, parts + math.log(model_share)) / math.log(10)
+            for run in word_runs(subwords_path, batch.column(1), known, ends, spelling):
+                a, b, at, first, words, n = run.first, run.first + len(run.at) - 1, run.at, run.at[:-1], run.word, run.n
+                given = token_log_probabilities(weights, np.split(run.id, at[1:-1])).astype(np.float64)
+                # Kept as logarithms, since a long word's probability is below the smallest number.
+                parts, units = given + unseen[run.id] + run.rest, given - of_all[run.id]
+                mixed = (units + np.where(run.id < PIECES, np.log(np.maximum(n - DISCOUNT, 1 - DISCOUNT)), 0)) / math.log(10)
                 rare = n == 0
-                columns = [np.diff(at) + 1, *(np.add.reduceat(c, first) for c in ((~rare).astype(np.int64), np.log10(n + 1), np.where(rare, 0, mixed)))]
-                ends = pa.array(np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int64), first))].astype(np.int32))
+                columns = [np.diff(at), *(np.add.reduceat(c, first) for c in ((~rare).astype(np.int64), np.log10(n + 1), np.where(rare, 0, mixed)))]
+                cuts = pa.array(np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int64), first))].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), *(pa.array(c) for c in columns)]
-                    + [pa.ListArray.from_arrays(ends, pa.array(c[rare])) for c in (words, parts)],
-                    names=["id", "n_tokens", "n_common", "common_log", "common_score", "rare", "parts"],
+                    + [pa.ListArray.from_arrays(cuts, pa.array(c[rare])) for c in (words, parts, units)],
+                    names=["id", "n_tokens", "n_common", "common_log", "common_score", "rare", "parts", "units"],
                 )
 
-    schema = "id long, n_tokens long, n_common long, common_log double, common_score double, rare array<long>, parts array<double>"
+    schema = "id long, n_tokens long, n_common long, common_log double, common_score double, rare array<long>, parts array<double>, units array<double>"
     # Rows are numbered, as ids may be null.
     texts = stage(given.select("id", "text").mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = texts.select("row", F.explode(F.arrays_zip("rare", "parts")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.parts").alias("part"))
-    share = F.coalesce(discounted, F.lit(0.0)) * ((1 - MODEL_SHARE) / max(total, 1))
-    unseen = (F.col("part") + math.log(model_share)) / math.log(10)
+    rare = texts.select("row", F.explode(F.arrays_zip("rare", "parts", "units")).alias("w"))
+    rare = rare.select("row", F.col("w.rare").alias("word"), F.col("w.parts").alias("part"), F.col("w.units").alias("unit"))
     met = (
         rare.join(counts, "word", "left")
         .groupBy("row")
         .agg(
             F.count("n").alias("n_rare"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"),
-            F.sum(F.when(share > 0, F.log10(share + model_share * F.exp("part"))).otherwise(unseen)).alias("rare_score"),
+            (F.sum(F.coalesce(F.col("unit") + F.log(F.col("n") - DISCOUNT), "part")) / math.log(10)).alias("rare_score"),
         )
     )
     zero = F.lit(0)
@@ -358,7 +510,7 @@ def score_texts(docs: DataFrame, training: Column, subwords_path: str, id_col: s
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", zero)).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
+        F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * F.lit(base)).alias("base_score"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
