@@ -105,3 +105,24 @@ def test_large_values_give_no_nan():
     ids = np.append(np.arange(100), lm.END).astype(np.int16)
     scores = lm.token_log_probabilities(w, [ids])
     assert np.isfinite(scores).all() and (scores <= 1e-3).all()
+
+
+@pytest.mark.parametrize("values", ["scores", "gradients"])
+def test_shifting_large_values_changes_no_result(values, monkeypatch):
+    rng, w, results = np.random.default_rng(4), lm.new_weights(), []
+    tokens = rng.integers(0, lm.RANKS, (3, lm.WINDOW + 1)).astype(np.int16)
+    for largest in (lm._LARGE, 0):
+        monkeypatch.setattr(lm, "_LARGE", largest)
+        if values == "scores":
+            results.append([lm.token_log_probabilities(w, list(tokens))])
+        else:
+            results.append([*lm.gradients(w, tokens[:, :-1], tokens[:, 1:])[1].values()])
+    for usual, shifted in zip(*results, strict=True):
+        assert shifted == pytest.approx(usual, abs=1e-5)
+
+
+def test_training_leaves_the_given_weights_alone():
+    w = lm.new_weights()
+    trained = lm.train(w, [np.arange(200, dtype=np.int16)], 3)
+    assert all((w[k] == v).all() for k, v in lm.new_weights().items())
+    assert any((w[k] != v).any() for k, v in trained.items())
